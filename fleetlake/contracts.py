@@ -31,6 +31,7 @@ class Contract:
     entity: str
     fields: tuple[Field, ...]
     key_fields: tuple[str, ...] = field(default=())
+    enum_defect_fields: tuple[str, ...] = field(default=())   # targets of the invalid-enum defect
 
     @property
     def names(self) -> tuple[str, ...]:
@@ -71,6 +72,7 @@ EVENT = Contract(
         Field("timestamp", json_type="timestamp", required=True, eligible_null=True),
     ),
     key_fields=("driver_id", "timestamp"),
+    enum_defect_fields=("event_type",),
 )
 
 COMPANY = Contract(
