@@ -75,3 +75,19 @@ def add_seconds(ts: Column, seconds) -> Column:
 def seconds_between(later: Column, earlier: Column) -> Column:
     """``later - earlier`` in seconds as a double."""
     return (F.unix_micros(later) - F.unix_micros(earlier)) / F.lit(float(MICROS_PER_SECOND))
+
+
+def format_iso(ts: Column) -> Column:
+    """``YYYY-MM-DDTHH:MM:SS.ffffffZ`` of an instant in UTC."""
+    m = F.unix_micros(ts)
+    sod_us = F.pmod(m, F.lit(MICROS_PER_DAY))
+    sod = floor_div(sod_us, MICROS_PER_SECOND)
+    return F.format_string("%sT%02d:%02d:%02d.%06dZ", F.date_format(utc_date(ts), "yyyy-MM-dd"),
+                           floor_div(sod, 3600), F.pmod(floor_div(sod, 60), F.lit(60)), F.pmod(sod, F.lit(60)),
+                           F.pmod(sod_us, F.lit(MICROS_PER_SECOND)))
+
+
+def format_iso_millis(ts: Column) -> Column:
+    """``YYYY-MM-DDTHH:MM:SS.fffZ`` of an instant in UTC (whole milliseconds)."""
+    full = format_iso(ts)
+    return F.concat(F.substring(full, 1, 23), F.lit("Z"))

@@ -20,8 +20,10 @@ def kind_col(name: str) -> str:
 
 
 def feed_of_path(path: Column) -> Column:
-    """The folder after ``raw/`` (events) or ``logs/`` (logs): the feed that landed the file."""
-    return F.regexp_extract(path, r"(?:^|/)(?:raw|logs)/([^/]+)/", 1)
+    """The feed that landed a file: a ``feed=<name>`` folder, else the folder after ``raw/``
+    (events) or ``logs/`` (logs)."""
+    named = F.regexp_extract(path, r"(?:^|/)feed=([^/]+)/", 1)
+    return F.when(named != "", named).otherwise(F.regexp_extract(path, r"(?:^|/)(?:raw|logs)/([^/]+)/", 1))
 
 
 def batch_id_of_path(path: Column) -> Column:
