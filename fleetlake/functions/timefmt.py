@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, functions as F
 
 # Date, T or space, time, optional fraction of up to six digits, optional Z or +hh:mm zone.
-ISO_LENIENT = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?$"
+ISO_LENIENT = r"^\d{4}-\d{2}-\d{2}[T ]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?$"
 # The same with the zone required.
-ISO_STRICT = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})$"
+ISO_STRICT = r"^\d{4}-\d{2}-\d{2}[T ]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})$"
 ZONE_AT_END = r"(Z|[+-]\d{2}:\d{2})$"
 
 MICROS_PER_SECOND = 1_000_000
@@ -54,8 +54,9 @@ def format_batch_id(ts: Column) -> Column:
     """``YYYYMMDDTHHMMSSZ`` of an instant in UTC."""
     m = F.unix_micros(ts)
     sod = floor_div(F.pmod(m, F.lit(MICROS_PER_DAY)), MICROS_PER_SECOND)
-    return F.format_string("%sT%02d%02d%02dZ", F.date_format(utc_date(ts), "yyyyMMdd"),
+    text = F.format_string("%sT%02d%02d%02dZ", F.date_format(utc_date(ts), "yyyyMMdd"),
                            floor_div(sod, 3600), F.pmod(floor_div(sod, 60), F.lit(60)), F.pmod(sod, F.lit(60)))
+    return F.when(ts.isNotNull(), text)
 
 
 def batch_id_instant(batch_id: Column) -> Column:
@@ -82,9 +83,10 @@ def format_iso(ts: Column) -> Column:
     m = F.unix_micros(ts)
     sod_us = F.pmod(m, F.lit(MICROS_PER_DAY))
     sod = floor_div(sod_us, MICROS_PER_SECOND)
-    return F.format_string("%sT%02d:%02d:%02d.%06dZ", F.date_format(utc_date(ts), "yyyy-MM-dd"),
+    text = F.format_string("%sT%02d:%02d:%02d.%06dZ", F.date_format(utc_date(ts), "yyyy-MM-dd"),
                            floor_div(sod, 3600), F.pmod(floor_div(sod, 60), F.lit(60)), F.pmod(sod, F.lit(60)),
                            F.pmod(sod_us, F.lit(MICROS_PER_SECOND)))
+    return F.when(ts.isNotNull(), text)
 
 
 def format_iso_millis(ts: Column) -> Column:
