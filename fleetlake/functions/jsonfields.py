@@ -48,8 +48,14 @@ def kind(fv: Column) -> Column:
             .otherwise(F.lit(OTHER)))
 
 
-def text(fv: Column, k: Column) -> Column:
-    """Field value as text: strings as themselves, other values as compact JSON."""
+def text(fv: Column, k: Column, line: Column | None = None, name: str | None = None) -> Column:
+    """Field value as text: strings as themselves, other values as compact JSON.
+
+    A VARIANT keeps object keys sorted, so objects and arrays are taken from the raw ``line``
+    when it is given, which keeps their keys in the order written.
+    """
+    nested = F.to_json(fv) if line is None else F.get_json_object(line, f"$.{name}")
     return (F.when(k == STRING, F.variant_get(fv, "$", "string"))
             .when(k.isin(ABSENT, NULL), F.lit(None).cast("string"))
+            .when(k == OTHER, nested)
             .otherwise(F.to_json(fv)))

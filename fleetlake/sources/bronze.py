@@ -48,9 +48,10 @@ def parse_records(lines: DataFrame, contract: Contract, keep: tuple[str, ...] =
         *[J.kind(F.col(f"_fv_{n}")).alias(kind_col(n)) for n in names],
         *[F.col(f"_fv_{n}") for n in names],
     )
+    raw = F.col("line") if "line" in keep else None
     return staged.select(
         *keep, "is_blank", "is_object",
-        *[J.text(F.col(f"_fv_{n}"), F.col(kind_col(n))).alias(n) for n in names],
+        *[J.text(F.col(f"_fv_{n}"), F.col(kind_col(n)), raw, n).alias(n) for n in names],
         *[kind_col(n) for n in names],
     )
 
