@@ -132,31 +132,40 @@ def start_silver(lines: DataFrame, company_lines: DataFrame, silver: str, quaran
 # ---------------------------------------------------------------- generation
 
 def start_generation(spark: SparkSession, companies: DataFrame, specs: list[FeedSpec], root: str, checkpoint: str,
-                     n_intervals: int | None = None, intervals_per_trigger: int = 1) -> StreamingQuery:
-    """Generates and lands the next interval(s) of every feed on each trigger.
-
-    The ``rate-micro-batch`` source numbers intervals 0, 1, 2, ... and resumes from the
-    checkpoint after a restart. Intervals whose metadata already exists are skipped, so none is
-    produced twice; metadata is written after the data.
+                     n_intervals: int | None = None, intervals_per_trigger: int = 1,
+                     caught_up=None) -> StreamingQuery:
+    """Generates and lands every due interval of every feed on each trigger.
+
+    The ``rate-micro-batch`` source acts as the clock: its values number the intervals that have
+    come due, and it resumes from the checkpoint after a restart. Each trigger lands every due
+    interval (``0..latest``, below ``n_intervals`` when given) whose metadata is missing, so a
+    replayed trigger or an interval skipped before a restart is caught up and none is produced
+    twice; metadata is written after the data. ``caught_up`` (a ``threading.Event``) is set when
+    a trigger finds nothing left below ``n_intervals``; later triggers then return at once, so the
+    query can be stopped without interrupting a write.
     """
     src = (spark.readStream.format("rate-micro-batch").option("rowsPerBatch", intervals_per_trigger)
            .option("numPartitions", 1).load())
 
     def each(batch: DataFrame, epoch: int) -> None:
-        ks = sorted(r["value"] for r in batch.select("value").collect())  # the trigger's interval numbers
-        if n_intervals is not None:
-            ks = [k for k in ks if k < n_intervals]
-        if not ks:
+        if caught_up is not None and caught_up.is_set():
+            return
+        latest = batch.agg(F.max("value")).first()[0]  # one value per due interval in this trigger
+        if latest is None:
             return
+        last = latest if n_intervals is None else min(latest, n_intervals - 1)
         landed = {(r["feed"], r["batch_id"]) for r in
                   landing.read_batch_metadata(spark, root).select("feed", "batch_id").collect()}
         only = {}
         for s in specs:
-            todo = [k for k in ks if (s.feed, s.interval_start(k).strftime("%Y%m%dT%H%M%SZ")) not in landed]
+            todo = [k for k in range(0, last + 1)
+                    if (s.feed, s.interval_start(k).strftime("%Y%m%dT%H%M%SZ")) not in landed]
             if todo:
                 only[s.feed] = todo
         if only:
             backfill(companies, [s for s in specs if s.feed in only], root, 0, only=only)
+        elif caught_up is not None and n_intervals is not None and latest >= n_intervals - 1:
+            caught_up.set()
 
     return src.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint).trigger(
         processingTime="0 seconds").start()
@@ -164,19 +173,18 @@ def start_generation(spark: SparkSession, companies: DataFrame, specs: list[Feed
 
 def run_generation(spark: SparkSession, companies: DataFrame, specs: list[FeedSpec], root: str, checkpoint: str,
                    n_intervals: int, intervals_per_trigger: int = 1, timeout_seconds: float = 600) -> None:
-    """Runs :func:`start_generation` until intervals ``0..n-1`` of every feed are landed."""
+    """Runs :func:`start_generation` until intervals ``0..n-1`` of every feed are landed, then stops
+    the query between triggers."""
+    import threading
     import time
-    q = start_generation(spark, companies, specs, root, checkpoint, n_intervals, intervals_per_trigger)
+    done = threading.Event()
+    q = start_generation(spark, companies, specs, root, checkpoint, n_intervals, intervals_per_trigger, done)
     deadline = time.time() + timeout_seconds
     try:
-        while time.time() < deadline:
+        while not done.wait(0.5):
             if q.exception() is not None:
                 raise q.exception()
-            meta = landing.read_batch_metadata(spark, root)
-            if meta.count() >= n_intervals * len(specs):
-                break
-            time.sleep(1)
-        else:
-            raise TimeoutError("generation stream did not reach the requested interval")
+            if time.time() > deadline:
+                raise TimeoutError("generation stream did not reach the requested interval")
     finally:
         q.stop()
