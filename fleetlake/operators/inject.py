@@ -68,7 +68,7 @@ def with_issue_log(df: DataFrame, contract: Contract, record_id: Column | None =
                                  F.coalesce("timestamp", F.lit("None")))
         else:
             record_id = F.concat(F.lit("company_"), F.coalesce(F.col("company_id"), F.lit("None")))
-    return df.withColumn("_record_id", record_id).withColumn("_issues", F.array().cast(f"array<{ISSUE_TYPE}>"))
+    return df.withColumns({"_record_id": record_id, "_issues": F.array().cast(f"array<{ISSUE_TYPE}>")})
 
 
 def _issue(step: int, issue_type: str, field: Column, original: Column, injected: Column, code: str) -> Column:
@@ -77,8 +77,9 @@ def _issue(step: int, issue_type: str, field: Column, original: Column, injected
                     injected.cast("string").alias("injected_value"), F.lit(code).alias("reason_code"))
 
 
-def _log(df: DataFrame, issue: Column, applied: Column) -> DataFrame:
-    return df.withColumn("_issues", F.when(applied, F.array_append("_issues", issue)).otherwise(F.col("_issues")))
+def _logged(issue: Column, applied: Column) -> Column:
+    """The ``_issues`` log with ``issue`` appended when it was applied."""
+    return F.when(applied, F.array_append("_issues", issue)).otherwise(F.col("_issues"))
 
 
 def _value_of(names, chosen: Column) -> Column:
@@ -100,11 +101,12 @@ def inject_missing(df: DataFrame, contract: Contract, p, seed, keys: list[Column
     hit = _gate(gate) & bernoulli(p, seed, "missing", *keys)
     df = df.withColumn("_chosen", F.when(hit, pick(_present(names), seed, "missing_field", *keys)))
     ch = F.col("_chosen")
-    df = _log(df, _issue(step, "missing_field", ch, _value_of(names, ch), F.lit(None), "FIELD_OMITTED"), ch.isNotNull())
+    updates = {"_issues": _logged(_issue(step, "missing_field", ch, _value_of(names, ch), F.lit(None), "FIELD_OMITTED"),
+                                  ch.isNotNull())}
     for n in names:
-        df = (df.withColumn(n, F.when(ch == n, F.lit(None).cast("string")).otherwise(F.col(n)))
-              .withColumn(kind_col(n), F.when(ch == n, F.lit(J.ABSENT)).otherwise(F.col(kind_col(n)))))
-    return df.drop("_chosen")
+        updates[n] = F.when(ch == n, F.lit(None).cast("string")).otherwise(F.col(n))
+        updates[kind_col(n)] = F.when(ch == n, F.lit(J.ABSENT)).otherwise(F.col(kind_col(n)))
+    return df.withColumns(updates).drop("_chosen")
 
 
 def inject_nulls(df: DataFrame, contract: Contract, p, seed, keys: list[Column], gate: Column | None = None,
@@ -114,12 +116,13 @@ def inject_nulls(df: DataFrame, contract: Contract, p, seed, keys: list[Column],
     hit = _gate(gate) & bernoulli(p, seed, "null", *keys)
     df = df.withColumn("_chosen", F.when(hit, pick(_present(names), seed, "null_field", *keys)))
     ch = F.col("_chosen")
-    df = _log(df, _issue(step, "null_value", ch, _value_of(names, ch), F.lit("null"), "NULL_INJECTION"), ch.isNotNull())
-    df = df.withColumn("nulled", ch)
+    updates = {"_issues": _logged(_issue(step, "null_value", ch, _value_of(names, ch), F.lit("null"), "NULL_INJECTION"),
+                                  ch.isNotNull()),
+               "nulled": ch}
     for n in names:
-        df = (df.withColumn(n, F.when(ch == n, F.lit(None).cast("string")).otherwise(F.col(n)))
-              .withColumn(kind_col(n), F.when(ch == n, F.lit(J.NULL)).otherwise(F.col(kind_col(n)))))
-    return df.drop("_chosen")
+        updates[n] = F.when(ch == n, F.lit(None).cast("string")).otherwise(F.col(n))
+        updates[kind_col(n)] = F.when(ch == n, F.lit(J.NULL)).otherwise(F.col(kind_col(n)))
+    return df.withColumns(updates).drop("_chosen")
 
 
 def _replace(df: DataFrame, field: str, values: tuple[str, ...], p, seed, keys, gate, step: int, tag: str,
@@ -128,11 +131,12 @@ def _replace(df: DataFrame, field: str, values: tuple[str, ...], p, seed, keys,
     arr = F.array(*[F.lit(v) for v in values])
     df = df.withColumn("_new", F.when(hit, pick(arr, seed, tag + "_value", *keys)))
     new = F.col("_new")
-    df = _log(df, _issue(step, issue_type, F.lit(field), F.col(field), new, code), new.isNotNull())
-    df = (df.withColumn(f"original_{field}", F.when(new.isNotNull(), F.col(field)))
-          .withColumn(field, F.coalesce(new, F.col(field)))
-          .withColumn(kind_col(field), F.when(new.isNotNull(), F.lit(J.STRING)).otherwise(F.col(kind_col(field)))))
-    return df.drop("_new")
+    return df.withColumns({
+        "_issues": _logged(_issue(step, issue_type, F.lit(field), F.col(field), new, code), new.isNotNull()),
+        f"original_{field}": F.when(new.isNotNull(), F.col(field)),
+        field: F.coalesce(new, F.col(field)),
+        kind_col(field): F.when(new.isNotNull(), F.lit(J.STRING)).otherwise(F.col(kind_col(field))),
+    }).drop("_new")
 
 
 def inject_bad_timestamps(df: DataFrame, contract: Contract, p, seed, keys: list[Column], gate: Column | None = None,

@@ -19,7 +19,7 @@ DEFAULT_WIDTH_SECONDS = 900
 def with_interval(df: DataFrame, width_seconds: int = DEFAULT_WIDTH_SECONDS) -> DataFrame:
     """Adds ``interval_start`` and ``interval_end`` from the ``batch_id`` column."""
     start = batch_id_instant(F.col("batch_id"))
-    return df.withColumn("interval_start", start).withColumn("interval_end", add_seconds(start, width_seconds))
+    return df.withColumns({"interval_start": start, "interval_end": add_seconds(start, width_seconds)})
 
 
 def join_companies(events: DataFrame, companies: DataFrame) -> DataFrame:
@@ -72,4 +72,4 @@ def mark_duplicates(df: DataFrame, keys: tuple[str, ...] = ("driver_id", "ts"),
     for k in keys:
         has_key = has_key & F.col(k).isNotNull()
     kept = F.when(has_key, F.first("line_id").over(w)).otherwise(F.col("line_id"))
-    return df.withColumn("kept_line_id", kept).withColumn("is_duplicate", F.col("kept_line_id") != F.col("line_id"))
+    return df.withColumn("kept_line_id", kept).withColumns({"is_duplicate": F.col("kept_line_id") != F.col("line_id")})

@@ -50,9 +50,8 @@ def assess_events(lines: DataFrame, company_lines: DataFrame,
     bound = F.when(instant.isNotNull(), boundary_reason(instant, F.col("interval_start"), F.col("interval_end")))
     reasons = F.array_sort(F.array_distinct(F.array_compact(
         F.concat(F.col("quality_flags"), F.array(*comp, bound)))))
-    return (j.withColumn("integrity_flags",
-                         F.when(F.col("is_valid"), integrity_flags()).otherwise(F.array().cast("array<string>")))
-            .withColumn("reasons", reasons)
+    return (j.withColumns({"integrity_flags": F.when(F.col("is_valid"), integrity_flags())
+                           .otherwise(F.array().cast("array<string>")), "reasons": reasons})
             .withColumn("accepted", F.size("reasons") == 0)
             .drop("_c_id"))
 
@@ -69,8 +68,8 @@ def classify(assessed: DataFrame) -> DataFrame:
     first = F.first("line_id").over(w)
     dup = acc & (first != F.col("line_id"))
     return (assessed.withColumn("_dup", dup)
-            .withColumn("to_silver", acc & ~F.col("_dup"))
-            .withColumn("reasons", F.when(F.col("_dup"), F.array(F.lit("duplicate"))).otherwise(F.col("reasons")))
+            .withColumns({"to_silver": acc & ~F.col("_dup"),
+                          "reasons": F.when(F.col("_dup"), F.array(F.lit("duplicate"))).otherwise(F.col("reasons"))})
             .drop("_dup"))
 
 

@@ -39,12 +39,13 @@ def zoned_time_col(name: str) -> str:
 
 def with_time_parts(parsed: DataFrame, contract: Contract) -> DataFrame:
     """Parses each time field once: its instant (zone optional) and whether it carried a zone."""
+    parts = {}
     for f in contract.fields:
         if f.is_time:
             v = F.col(f.name)
-            parsed = (parsed.withColumn(parsed_time_col(f.name), parse_instant(v))
-                      .withColumn(zoned_time_col(f.name), v.rlike(ZONE_AT_END)))
-    return parsed
+            parts[parsed_time_col(f.name)] = parse_instant(v)
+            parts[zoned_time_col(f.name)] = v.rlike(ZONE_AT_END)
+    return parsed.withColumns(parts)
 
 
 def lenient_valid(contract: Contract) -> Column:
@@ -87,11 +88,9 @@ def quality_flags(contract: Contract) -> Column:
 
 def with_event_checks(parsed: DataFrame) -> DataFrame:
     """Adds ``is_valid``, ``ts`` (the instant of valid rows) and ``quality_flags`` to event lines."""
-    parsed = with_time_parts(parsed, EVENT)
-    return (parsed
-            .withColumn("is_valid", lenient_valid(EVENT))
-            .withColumn("ts", F.when(F.col("is_valid"), F.col(parsed_time_col("timestamp"))))
-            .withColumn("quality_flags", quality_flags(EVENT)))
+    parsed = with_time_parts(parsed, EVENT).withColumns({"is_valid": lenient_valid(EVENT),
+                                                         "quality_flags": quality_flags(EVENT)})
+    return parsed.withColumn("ts", F.when(F.col("is_valid"), F.col(parsed_time_col("timestamp"))))
 
 
 def with_company_checks(parsed: DataFrame) -> DataFrame:
@@ -101,11 +100,11 @@ def with_company_checks(parsed: DataFrame) -> DataFrame:
     rather than being invented.
     """
     parsed = with_time_parts(parsed, COMPANY)
-    valid = lenient_valid(COMPANY)
-    df = parsed.withColumn("is_valid", valid).withColumn("quality_flags", quality_flags(COMPANY))
+    df = parsed.withColumns({"is_valid": lenient_valid(COMPANY), "quality_flags": quality_flags(COMPANY)})
     ok = F.col("is_valid")
-    return (df
-            .withColumn("company_id_v", F.when(ok, F.col("company_id")))
-            .withColumn("geography_v", F.when(ok, F.coalesce(F.col("geography"), F.lit("US"))))
-            .withColumn("active_v", F.when(ok, F.coalesce(F.col("active") == "true", F.lit(True))))
-            .withColumn("created_at_v", F.when(ok, F.col(parsed_time_col("created_at")))))
+    return df.withColumns({
+        "company_id_v": F.when(ok, F.col("company_id")),
+        "geography_v": F.when(ok, F.coalesce(F.col("geography"), F.lit("US"))),
+        "active_v": F.when(ok, F.coalesce(F.col("active") == "true", F.lit(True))),
+        "created_at_v": F.when(ok, F.col(parsed_time_col("created_at"))),
+    })
