@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from fleetlake.contracts import EVENT_TYPE_WEIGHTS, EVENT_TYPES
+from fleetlake.functions.arrays import string_set
 from fleetlake.functions.timefmt import (MICROS_PER_HOUR, MICROS_PER_SECOND, add_seconds, format_batch_id,
                                          seconds_between, utc_date)
 
@@ -225,7 +226,7 @@ def validate_feed_configs(feeds: DataFrame) -> DataFrame:
                      F.lit("out_of_range:companies_per_batch")),
               F.when(budget & (F.col("min_events") < 1), F.lit("out_of_range:min_events")),
               F.when(budget & (F.col("max_events") < F.col("min_events")), F.lit("out_of_range:max_events"))]
-    problems = F.array_sort(F.array_distinct(F.array_compact(F.array(*parts))))
+    problems = string_set(F.array(*parts))
     return feeds.select("feed", (F.size(problems) == 0).alias("ok"), problems.alias("problems"))
 
 

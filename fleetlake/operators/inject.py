@@ -23,9 +23,10 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from fleetlake.contracts import EVENT, INVALID_ENUMS, MALFORMED_TIMESTAMPS, Contract
 from fleetlake.functions import jsonfields as J
+from fleetlake.functions.arrays import present
 from fleetlake.functions.draws import bernoulli, pick, uniform
 from fleetlake.functions.timefmt import MICROS_PER_SECOND
-from fleetlake.sources.bronze import kind_col
+from fleetlake.sources.bronze import kind_col, settle
 
 ISSUE_TYPE = "struct<step:int,issue_type:string,affected_field:string,original_value:string," \
              "injected_value:string,reason_code:string>"
@@ -87,7 +88,7 @@ def _value_of(names, chosen: Column) -> Column:
 
 
 def _present(names) -> Column:
-    return F.array_compact(F.array(*[F.when(F.col(kind_col(n)) != J.ABSENT, F.lit(n)) for n in names]))
+    return present(F.array(*[F.when(F.col(kind_col(n)) != J.ABSENT, F.lit(n)) for n in names]))
 
 
 def _gate(gate) -> Column:
@@ -179,8 +180,13 @@ def inject_defects(df: DataFrame, contract: Contract, profile: DefectProfile, se
 
 def issue_ledger(injected: DataFrame, *carry: str) -> DataFrame:
     """One row per logged issue: ``record_id, step, issue_type, affected_field, original_value,
-    injected_value, reason_code`` plus the ``carry`` columns."""
-    return injected.select(*carry, F.col("_record_id").alias("record_id"), F.inline("_issues"))
+    injected_value, reason_code`` plus the ``carry`` columns.
+
+    The log is settled first: the optimizer infers ``size(_issues) > 0`` for the expansion and
+    would otherwise push it below the injection steps, inlining every step into one filter.
+    """
+    logged = settle(injected.select(*carry, F.col("_record_id").alias("record_id"), "_issues"))
+    return logged.select(*carry, "record_id", F.inline("_issues"))
 
 
 def issue_summary(ledger: DataFrame) -> DataFrame:
@@ -192,7 +198,7 @@ def issue_summary(ledger: DataFrame) -> DataFrame:
 
 def detection_recall(injected_flagged: DataFrame, target: float = 0.95) -> DataFrame:
     """Share of logged issues whose record carries a strict flag on the affected field."""
-    issues = injected_flagged.select("quality_flags", F.inline("_issues"))
+    issues = settle(injected_flagged.select("quality_flags", "_issues")).select("quality_flags", F.inline("_issues"))
     caught = F.exists("quality_flags", lambda fl: fl.endswith(F.concat(F.lit(":"), F.col("affected_field"))))
     g = issues.groupBy("issue_type").agg(F.count("*").alias("injected"), F.count_if(caught).alias("caught"))
     return g.select("issue_type", "injected", "caught", (F.col("caught") / F.col("injected")).alias("recall"),

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from fleetlake.functions.arrays import string_set
 from fleetlake.functions.timefmt import add_seconds, batch_id_instant
 
 DEFAULT_WIDTH_SECONDS = 900
@@ -48,7 +49,7 @@ def integrity_flags() -> Column:
     known = F.col("_c_id").isNotNull()
     parts = company_reasons(known, F.col("company_created_at"), F.col("interval_start"))
     parts.append(boundary_reason(F.col("ts"), F.col("interval_start"), F.col("interval_end")))
-    return F.array_sort(F.array_compact(F.array(*parts)))
+    return string_set(F.array(*parts))
 
 
 def check_integrity(valid_events: DataFrame, companies: DataFrame,

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 from fleetlake.functions import jsonfields as J
+from fleetlake.functions.arrays import string_set
 from fleetlake.sources.bronze import kind_col
 
 
@@ -14,7 +15,7 @@ def quality_breakdown(assessed: DataFrame) -> DataFrame:
     Flags are the strict flags merged with the integrity flags of lenient-valid lines. The
     ranking window runs over the aggregate, one row per distinct combination.
     """
-    flags = F.array_sort(F.array_distinct(F.concat("quality_flags", "integrity_flags")))
+    flags = string_set(F.concat("quality_flags", "integrity_flags"))
     agg = (assessed.select(F.array_join(flags, ",").alias("flags"))
            .groupBy("flags").agg(F.count("*").alias("record_count")))
     w = Window.orderBy(F.col("record_count").desc(), F.col("flags").asc())
@@ -63,7 +64,7 @@ def quality_profile_events(checked: DataFrame) -> DataFrame:
     from fleetlake.contracts import EVENT, EVENT_TYPES
     from fleetlake.operators.validate import parsed_time_col
     obj = F.col("is_object")
-    any_null = obj & F.exists(F.array(*[F.col(kind_col(n)) for n in EVENT.names]), lambda k: k == J.NULL)
+    any_null = obj & F.array_contains(F.array(*[F.col(kind_col(n)) for n in EVENT.names]), J.NULL)
     et_k = F.col(kind_col("event_type"))
     bad_enum = obj & ((et_k == J.NULL) | ((et_k != J.ABSENT) & ~((et_k == J.STRING) & F.col("event_type").isin(*EVENT_TYPES))))
     ts_k = F.col(kind_col("timestamp"))
@@ -85,7 +86,7 @@ def quality_profile_companies(checked: DataFrame) -> DataFrame:
     from fleetlake.contracts import COMPANY
     from fleetlake.operators.validate import parsed_time_col
     obj = F.col("is_object")
-    any_null = obj & F.exists(F.array(*[F.col(kind_col(n)) for n in COMPANY.names]), lambda k: k == J.NULL)
+    any_null = obj & F.array_contains(F.array(*[F.col(kind_col(n)) for n in COMPANY.names]), J.NULL)
     g_k = F.col(kind_col("geography"))
     bad_geo = obj & (g_k != J.ABSENT) & ~((g_k == J.STRING) & (F.col("geography") == "US"))
     t_k = F.col(kind_col("created_at"))

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from fleetlake.contracts import EVENT
 from fleetlake.functions import jsonfields as J
+from fleetlake.functions.arrays import string_set
 from fleetlake.functions.timefmt import utc_date, utc_hour
 from fleetlake.operators.companies import company_bronze, first_valid_companies
 from fleetlake.operators.integrity import (DEFAULT_WIDTH_SECONDS, boundary_reason, company_reasons,
@@ -48,8 +49,7 @@ def assess_events(lines: DataFrame, company_lines: DataFrame,
     comp = [F.when(usable_company, r) for r in company_reasons(known, F.col("company_created_at"),
                                                                   F.col("interval_start"))]
     bound = F.when(instant.isNotNull(), boundary_reason(instant, F.col("interval_start"), F.col("interval_end")))
-    reasons = F.array_sort(F.array_distinct(F.array_compact(
-        F.concat(F.col("quality_flags"), F.array(*comp, bound)))))
+    reasons = string_set(F.concat(F.col("quality_flags"), F.array(*comp, bound)))
     return (j.withColumns({"integrity_flags": F.when(F.col("is_valid"), integrity_flags())
                            .otherwise(F.array().cast("array<string>")), "reasons": reasons})
             .withColumn("accepted", F.size("reasons") == 0)

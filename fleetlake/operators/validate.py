@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from fleetlake.contracts import COMPANY, EVENT, Contract, Field
 from fleetlake.functions import jsonfields as J
+from fleetlake.functions.arrays import string_set
 from fleetlake.functions.timefmt import ZONE_AT_END, parse_instant
 from fleetlake.sources.bronze import kind_col
 
@@ -82,7 +83,7 @@ def quality_flags(contract: Contract) -> Column:
         if f.is_time:
             real = F.col(parsed_time_col(f.name)).isNotNull() & F.col(zoned_time_col(f.name))
             parts.append(F.when((k == J.STRING) & ~real, F.lit(f"malformed_timestamp:{f.name}")))
-    flags = F.array_sort(F.array_compact(F.array(*parts)))
+    flags = string_set(F.array(*parts))
     return F.when(F.col("is_object"), flags).otherwise(F.array(F.lit("unparseable_json")))
 
 

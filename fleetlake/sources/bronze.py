@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from fleetlake.contracts import COMPANY, EVENT, Contract
 from fleetlake.functions import jsonfields as J
+from fleetlake.functions.arrays import string_set
 
 
 def kind_col(name: str) -> str:
@@ -58,8 +59,7 @@ def parse_records(lines: DataFrame, contract: Contract, keep: tuple[str, ...] =
 
 def absent_list(contract: Contract) -> Column:
     """Sorted names of the contract fields whose key is missing."""
-    return F.array_sort(F.array_compact(F.array(*[
-        F.when(F.col(kind_col(n)) == J.ABSENT, F.lit(n)) for n in contract.names])))
+    return string_set(F.array(*[F.when(F.col(kind_col(n)) == J.ABSENT, F.lit(n)) for n in contract.names]))
 
 
 def parse_events(lines: DataFrame) -> DataFrame:

@@ -109,3 +109,10 @@ def test_duplicates_and_boundary_shifts(spark):
     sh = I.inject_boundary_violations(silver, 0.05, 5, key).collect()
     hit = [r for r in sh if r["shift"] != 0]
     assert _within(len(hit) / 3000, 0.05, 3000) and {r["shift"] for r in hit} <= {-4, -3, -2, -1, 1, 2, 3, 4}
+
+
+def test_ledger_plan_keeps_injection_steps_out_of_filters(spark):
+    inj = I.inject_defects(_clean(spark, 10), EVENT, I.DefectProfile(error_rate=0.5), 3, [F.col("line_id")])
+    plan = I.issue_ledger(inj)._jdf.queryExecution().optimizedPlan().toString()
+    filters = [l for l in plan.split("\n") if "Filter" in l]
+    assert not any("array_insert" in l for l in filters)
