@@ -274,3 +274,38 @@ def landing_inventory(files: DataFrame, feeds: DataFrame) -> DataFrame:
                     F.coalesce(F.col("files"), F.lit(0)).cast("long").alias("files"),
                     F.when(is_events, F.coalesce(F.col("batches"), F.lit(0))).cast("long").alias("batches"),
                     "last_modified")
+
+
+def rerun_report(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """Batches landed in more than one event file, and whether the copies hold the same lines.
+
+    ``lines`` are physical lines ``(path, line_no, line)``; ``files`` is the landing listing
+    ``(path, modified_at)``. Copies are compared as multisets of ``(line_no, line)``: each pair is
+    counted per file, and the copies are identical when every pair occurs in every copy equally
+    often; ``differing_lines`` counts the pairs that are not. This is exact and linear in the lines
+    for any number of copies; no pair of files or of rows is ever formed. Only batches with copies reach the line comparison (a semi join on the
+    per-batch file counts, which hold one row per batch).
+    """
+    from fleetlake.sources.bronze import batch_id_of_path, feed_of_path
+    located = lines.select(feed_of_path(F.col("path")).alias("feed"), batch_id_of_path(F.col("path")).alias("batch_id"),
+                           "path", "line_no", "line").where(F.col("batch_id").isNotNull())
+    per_file = located.groupBy("feed", "batch_id", "path").agg(F.count("*").alias("n"))
+    listed = per_file.join(files.select("path", "modified_at"), "path", "left")
+    copies = listed.groupBy("feed", "batch_id").agg(
+        F.count("*").alias("files"), F.min("n").alias("min_lines"), F.max("n").alias("max_lines"),
+        F.min("modified_at").alias("first_modified"), F.max("modified_at").alias("last_modified")
+    ).where(F.col("files") > 1)
+    keys = ["feed", "batch_id"]
+    pairs = (located.join(copies.select(*keys), keys, "left_semi")
+             .groupBy("feed", "batch_id", "line_no", "line", "path").agg(F.count("*").alias("c"))
+             .groupBy("feed", "batch_id", "line_no", "line").agg(
+                 F.count("*").alias("in_files"), F.min("c").alias("c_min"), F.max("c").alias("c_max")))
+    differing = (pairs.join(copies.select(*keys, "files"), keys)
+                 .groupBy(*keys).agg(F.count_if((F.col("in_files") < F.col("files"))
+                                                | (F.col("c_min") != F.col("c_max"))).alias("differing_lines")))
+    j = copies.join(differing, keys, "left")
+    return j.select("feed", "batch_id", F.col("files").cast("int").alias("files"), "min_lines", "max_lines",
+                    F.coalesce("differing_lines", F.lit(0)).alias("differing_lines"),
+                    (F.coalesce("differing_lines", F.lit(0)) == 0).alias("identical"),
+                    "first_modified", "last_modified",
+                    seconds_between(F.col("last_modified"), F.col("first_modified")).alias("copy_lag_seconds"))

@@ -101,3 +101,25 @@ def quality_profile_companies(checked: DataFrame) -> DataFrame:
         F.count_if(~obj).alias("unparseable"),
         F.count_if(~F.col("is_valid")).alias("any_issue"))
     return g.withColumn("error_pct", F.round(100.0 * F.col("any_issue") / F.col("total"), 2))
+
+
+def silver_freshness(classified: DataFrame) -> DataFrame:
+    """Per feed: landed batches, batches that reached silver, and how far silver trails landing.
+
+    ``lag_seconds`` is the latest landed interval end minus the latest silver instant; batches
+    whose every line was quarantined count in ``batches_without_silver``. One pass over the
+    classified lines, reduced per batch (map-side) and then per feed.
+    """
+    from fleetlake.functions.timefmt import seconds_between
+    silver = F.col("to_silver")
+    per_batch = (classified.where(F.col("batch_id").isNotNull())
+                 .groupBy("feed", "batch_id").agg(
+                     F.max("interval_end").alias("interval_end"), F.count_if(silver).alias("silver"),
+                     F.max(F.when(silver, F.col("ts"))).alias("last_ts")))
+    g = per_batch.groupBy("feed").agg(
+        F.count("*").alias("landed_batches"), F.count_if(F.col("silver") > 0).alias("silver_batches"),
+        F.max("interval_end").alias("last_landed_end"), F.max("last_ts").alias("last_silver_ts"))
+    return g.select("feed", "landed_batches", "silver_batches",
+                    (F.col("landed_batches") - F.col("silver_batches")).alias("batches_without_silver"),
+                    "last_landed_end", "last_silver_ts",
+                    seconds_between(F.col("last_landed_end"), F.col("last_silver_ts")).alias("lag_seconds"))

@@ -200,3 +200,35 @@ SELECT e.dataset, e.feed, coalesce(a.nonempty, 0) > 0 AS present, coalesce(a.byt
   a.last_modified
 FROM expected e LEFT JOIN a ON a.dataset = e.dataset AND a.feed IS NOT DISTINCT FROM e.feed
 """
+
+# Batches landed in more than one file: copies compared as multisets of (line_no, line).
+LANDED_RERUN_REPORT_SQL = r"""
+WITH located AS (
+  SELECT CASE WHEN regexp_extract(path, '(?:^|/)feed=([^/]+)/', 1) <> ''
+              THEN regexp_extract(path, '(?:^|/)feed=([^/]+)/', 1)
+              ELSE regexp_extract(path, '(?:^|/)(?:raw|logs)/([^/]+)/', 1) END AS feed,
+         nullif(regexp_extract(path, 'batch_id=([^/]+)', 1), '') AS batch_id, path, line_no, line
+  FROM event_lines
+), per_file AS (
+  SELECT feed, batch_id, path, count(*) AS n FROM located WHERE batch_id IS NOT NULL GROUP BY ALL
+), copies AS (
+  SELECT p.feed, p.batch_id, count(*) AS files, min(p.n) AS min_lines, max(p.n) AS max_lines,
+         min(f.modified_at) AS first_modified, max(f.modified_at) AS last_modified
+  FROM per_file p LEFT JOIN landing_files f ON p.path = f.path
+  GROUP BY p.feed, p.batch_id HAVING count(*) > 1
+), counted AS (
+  SELECT l.feed, l.batch_id, l.line_no, l.line, l.path, count(*) AS c
+  FROM located l JOIN copies c ON l.feed = c.feed AND l.batch_id = c.batch_id GROUP BY ALL
+), pairs AS (
+  SELECT feed, batch_id, line_no, line, count(*) AS in_files, min(c) AS c_min, max(c) AS c_max
+  FROM counted GROUP BY ALL
+), differing AS (
+  SELECT p.feed, p.batch_id, count(*) FILTER (WHERE p.in_files < c.files OR p.c_min <> p.c_max) AS differing_lines
+  FROM pairs p JOIN copies c ON p.feed = c.feed AND p.batch_id = c.batch_id GROUP BY ALL
+)
+SELECT c.feed, c.batch_id, CAST(c.files AS INTEGER) AS files, c.min_lines, c.max_lines,
+       coalesce(d.differing_lines, 0) AS differing_lines, coalesce(d.differing_lines, 0) = 0 AS identical,
+       c.first_modified, c.last_modified,
+       (epoch_us(c.last_modified) - epoch_us(c.first_modified)) / 1e6 AS copy_lag_seconds
+FROM copies c LEFT JOIN differing d ON c.feed = d.feed AND c.batch_id = d.batch_id
+"""

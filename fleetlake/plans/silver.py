@@ -52,3 +52,8 @@ def quality_examples(spark: SparkSession, folder: str) -> DataFrame:
     ev = event_checks(tables.event_lines(spark, folder))
     co = company_bronze(tables.company_lines(spark, folder))
     return Q.quality_examples(ev, co)
+
+
+def silver_freshness(spark: SparkSession, folder: str) -> DataFrame:
+    """Per feed: landed and silver batches and the lag of the latest silver instant."""
+    return Q.silver_freshness(_classified(spark, folder))

@@ -85,3 +85,18 @@ SELECT company_id, feed, CAST(instant AT TIME ZONE 'UTC' AS DATE) AS date,
        count(DISTINCT truck_id) AS trucks, min(instant) AS first_ts, max(instant) AS last_ts
 FROM classified WHERE to_silver GROUP BY ALL
 """
+
+SILVER_FRESHNESS_SQL = CLASSIFIED_CTE + """
+, per_batch AS (
+  SELECT feed, batch_id, max(interval_start + INTERVAL 900 SECOND) AS interval_end,
+         count(*) FILTER (WHERE to_silver) AS silver, max(CASE WHEN to_silver THEN instant END) AS last_ts
+  FROM classified WHERE batch_id IS NOT NULL GROUP BY ALL
+), g AS (
+  SELECT feed, count(*) AS landed_batches, count(*) FILTER (WHERE silver > 0) AS silver_batches,
+         max(interval_end) AS last_landed_end, max(last_ts) AS last_silver_ts
+  FROM per_batch GROUP BY feed
+)
+SELECT feed, landed_batches, silver_batches, landed_batches - silver_batches AS batches_without_silver,
+       last_landed_end, last_silver_ts, (epoch_us(last_landed_end) - epoch_us(last_silver_ts)) / 1e6 AS lag_seconds
+FROM g
+"""
