@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fleetlake.functions.timefmt import batch_id_instant
 from fleetlake.operators.backfill import backfill
+from fleetlake.operators.batches import interval_spine
 from fleetlake.operators.generate import FeedSpec
 from fleetlake.operators.silver import assess_events, classify, event_checks, quarantine_rows, silver_rows
 from fleetlake.operators.integrity import DEFAULT_WIDTH_SECONDS
@@ -131,6 +132,22 @@ def start_silver(lines: DataFrame, company_lines: DataFrame, silver: str, quaran
 
 # ---------------------------------------------------------------- generation
 
+def due_intervals(spark: SparkSession, specs: list[FeedSpec], root: str, last: int) -> dict[str, list[int]]:
+    """Intervals ``0..last`` of every feed that have no metadata below ``root``.
+
+    The interval spine and the anti join against the stored metadata run on the executors;
+    only the intervals still to land come back (one per feed and trigger once caught up).
+    """
+    feeds = spark.createDataFrame([(s.feed, s.origin, s.interval_seconds, s.seed) for s in specs],
+                                  "feed string, origin timestamp, interval_seconds bigint, seed bigint")
+    stored = landing.read_batch_metadata(spark, root).select("feed", "batch_id")
+    missing = interval_spine(feeds.repartition("feed"), last + 1).join(stored, ["feed", "batch_id"], "left_anti")
+    only: dict[str, list[int]] = {}
+    for r in missing.select("feed", "k").collect():
+        only.setdefault(r["feed"], []).append(r["k"])
+    return {f: sorted(ks) for f, ks in only.items()}
+
+
 def start_generation(spark: SparkSession, companies: DataFrame, specs: list[FeedSpec], root: str, checkpoint: str,
                      n_intervals: int | None = None, intervals_per_trigger: int = 1,
                      caught_up=None) -> StreamingQuery:
@@ -154,14 +171,7 @@ def start_generation(spark: SparkSession, companies: DataFrame, specs: list[Feed
         if latest is None:
             return
         last = latest if n_intervals is None else min(latest, n_intervals - 1)
-        landed = {(r["feed"], r["batch_id"]) for r in
-                  landing.read_batch_metadata(spark, root).select("feed", "batch_id").collect()}
-        only = {}
-        for s in specs:
-            todo = [k for k in range(0, last + 1)
-                    if (s.feed, s.interval_start(k).strftime("%Y%m%dT%H%M%SZ")) not in landed]
-            if todo:
-                only[s.feed] = todo
+        only = due_intervals(spark, specs, root, last)
         if only:
             backfill(companies, [s for s in specs if s.feed in only], root, 0, only=only)
         elif caught_up is not None and n_intervals is not None and latest >= n_intervals - 1:

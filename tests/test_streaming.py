@@ -78,3 +78,16 @@ def test_generation_stream_resumes_and_equals_backfill(spark, work):
     ref = backfill(comps, [spec], f"{work}/reference", 4)
     cols = ["batch_id", "seed", "event_count", "corrupted_count"]
     assert sorted(map(tuple, meta.select(*cols).collect())) == sorted(map(tuple, ref.select(*cols).collect()))
+
+
+def test_due_intervals_are_the_gaps_in_stored_metadata(spark, work):
+    origin = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    specs = [G.FeedSpec("f1", 2, 1, 1.0, origin, 5), G.FeedSpec("f2", 2, 1, 1.0, origin, 9)]
+    assert jobs.due_intervals(spark, specs, work, 3) == {"f1": [0, 1, 2, 3], "f2": [0, 1, 2, 3]}
+    stored = []
+    for feed, k in [("f1", 0), ("f1", 2), ("f2", 0), ("f2", 1), ("f2", 2), ("f2", 3)]:
+        start = specs[0].interval_start(k)
+        stored.append((feed, start.strftime("%Y%m%dT%H%M%SZ"), start, start + dt.timedelta(minutes=15), 0, 0, k,
+                       start, f"{feed}-{k}"))
+    landing.write_batch_metadata(spark.createDataFrame(stored, landing.META_SCHEMA), work)
+    assert jobs.due_intervals(spark, specs, work, 4) == {"f1": [1, 3, 4], "f2": [4]}
