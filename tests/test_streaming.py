@@ -75,7 +75,7 @@ def test_generation_stream_resumes_and_equals_backfill(spark, work):
     jobs.run_generation(spark, comps, [spec], root, ckpt, 4)
     meta = landing.read_batch_metadata(spark, root)
     assert meta.count() == 4 and meta.select("batch_id").distinct().count() == 4
-    ref = backfill(comps, [spec], f"{work}/reference", 4)
+    ref = backfill(comps, [spec], f"{work}/expected", 4)
     cols = ["batch_id", "seed", "event_count", "corrupted_count"]
     assert sorted(map(tuple, meta.select(*cols).collect())) == sorted(map(tuple, ref.select(*cols).collect()))
 
