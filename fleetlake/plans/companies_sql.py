@@ -125,3 +125,16 @@ SELECT line_id, company_id, line, is_valid FROM recs WHERE keyed AND line_id IN
 UNION ALL
 SELECT line_id, company_id, line, is_valid FROM recs WHERE NOT keyed
 """
+
+# Companies per creation second and the gap to the previous wave against the hour (5%).
+ONBOARDING_CADENCE_SQL = "WITH " + COMPANY_CHECKS_CTE + """
+, dim AS (SELECT created_at FROM companies WHERE company_id <> '' AND created_at IS NOT NULL)
+, waves AS (
+  SELECT make_timestamptz(epoch_us(created_at) - (epoch_us(created_at) % 1000000)) AS wave_start, count(*) AS companies
+  FROM dim GROUP BY 1
+), g AS (
+  SELECT *, (epoch_us(wave_start) - epoch_us(lag(wave_start) OVER (ORDER BY wave_start))) / 1e6 AS gap_seconds
+  FROM waves
+)
+SELECT wave_start, companies, gap_seconds, abs(gap_seconds - 3600) <= 180 AS on_schedule FROM g
+"""

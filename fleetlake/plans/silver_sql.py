@@ -100,3 +100,16 @@ SELECT feed, landed_batches, silver_batches, landed_batches - silver_batches AS
        last_landed_end, last_silver_ts, (epoch_us(last_landed_end) - epoch_us(last_silver_ts)) / 1e6 AS lag_seconds
 FROM g
 """
+
+# The lowest-line_id clean and corrupt line of events and of companies, with its strict flags.
+QUALITY_EXAMPLES_SQL = EVENT_CHECKS_CTE + ", " + COMPANY_CHECKS_CTE + """
+, flagged AS (
+  SELECT 'event' AS entity, line_id, line, quality_flags FROM checked
+  UNION ALL
+  SELECT 'company' AS entity, line_id, line, quality_flags FROM cchecked
+), classed AS (
+  SELECT *, CASE WHEN len(quality_flags) = 0 THEN 'clean' ELSE 'corrupt' END AS class FROM flagged
+)
+SELECT entity, class, min(line_id) AS line_id, arg_min(line, line_id) AS line, arg_min(quality_flags, line_id) AS flags
+FROM classed GROUP BY entity, class
+"""
