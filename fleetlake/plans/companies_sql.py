@@ -138,3 +138,18 @@ ONBOARDING_CADENCE_SQL = "WITH " + COMPANY_CHECKS_CTE + """
 )
 SELECT wave_start, companies, gap_seconds, abs(gap_seconds - 3600) <= 180 AS on_schedule FROM g
 """
+
+# Every JSON-object company line: raw text, absent keys, lenient verdict and typed values.
+READ_COMPANY_BRONZE_SQL = "WITH " + COMPANY_CHECKS_CTE + """
+SELECT line_id, company_id, geography, active, created_at,
+  list_sort(list_filter([
+    CASE WHEN k_company_id = 'absent' THEN 'company_id' END, CASE WHEN k_geography = 'absent' THEN 'geography' END,
+    CASE WHEN k_active = 'absent' THEN 'active' END, CASE WHEN k_created_at = 'absent' THEN 'created_at' END
+  ], lambda x: x IS NOT NULL)) AS absent,
+  is_valid,
+  CASE WHEN is_valid THEN company_id END AS company_id_v,
+  CASE WHEN is_valid THEN coalesce(geography, 'US') END AS geography_v,
+  CASE WHEN is_valid THEN coalesce(active = 'true', true) END AS active_v,
+  CASE WHEN is_valid THEN c_instant END AS created_at_v
+FROM co WHERE is_object AND NOT is_blank
+"""

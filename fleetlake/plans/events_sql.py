@@ -131,3 +131,13 @@ SELECT feed, count(*) AS total,
   round(100.0 * count(*) FILTER (WHERE NOT is_valid) / count(*), 2) AS error_pct
 FROM checked GROUP BY feed
 """
+
+# Final result of the streaming quality metrics: per feed and batch, lines and corrupt lines.
+STREAM_QUALITY_METRICS_SQL = EVENT_CHECKS_CTE + r"""
+SELECT feed, batch_id,
+  CASE WHEN regexp_full_match(batch_id, '\d{8}T\d{6}Z')
+       THEN timezone('UTC', try_strptime(batch_id, '%Y%m%dT%H%M%SZ')) END AS interval_start,
+  count(*) AS row_count, count(*) FILTER (WHERE NOT is_valid) AS corrupt_count,
+  round(100.0 * count(*) FILTER (WHERE NOT is_valid) / count(*), 2) AS corrupt_pct
+FROM checked WHERE batch_id IS NOT NULL GROUP BY feed, batch_id
+"""
