@@ -153,3 +153,15 @@ SELECT line_id, company_id, geography, active, created_at,
   CASE WHEN is_valid THEN c_instant END AS created_at_v
 FROM co WHERE is_object AND NOT is_blank
 """
+
+# Drivers and trucks of interval 0 of the first feed (lowest name): companies created before its origin.
+EXPAND_ROSTER_SQL = "WITH " + COMPANY_CHECKS_CTE + """
+, f AS (SELECT * FROM feed_configs ORDER BY feed LIMIT 1)
+, e AS (
+  SELECT c.company_id, row_number() OVER (ORDER BY c.line_id) - 1 AS company_seq, f.drivers_per_company AS d, f.seed
+  FROM companies c, f WHERE c.created_at < f.origin
+), r AS (SELECT *, unnest(range(0, d)) AS seq FROM e)
+SELECT company_id, company_seq, CAST(seq AS INTEGER) AS seq, printf('DRV-%s-%03d', company_id, seq) AS driver_id,
+       printf('TRK-%d-%04d', seed, company_seq * d + seq) AS truck_id
+FROM r
+"""
