@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from fleetlake.llm import bpe, packing
+from fleetlake.llm import bpe, packing, personal_data, quality, toxicity
+from fleetlake.llm.labelled import held_out
 from fleetlake.sources.tables import read_table
 
 
@@ -21,3 +22,36 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's place in training sequences of 2,048 tokens."""
     return packing.pack(read_table(spark, folder, "documents"), bpe.vocabulary_path(), limit=2048, end_id=0)
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The probability that each document is toxic; a fifth of the ids is kept out of training."""
+    docs = read_table(spark, folder, "documents")
+    grammar = toxicity.train(docs, read_table(spark, folder, "labels"), folds=5, fold=0)
+    scored = docs.select("doc_id", held_out(F.col("doc_id"), 5, 0).alias("held_out"),
+                         toxicity.scorer(grammar)("text").alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """The probability that each document is good; a third of the ids is kept out of training."""
+    docs = read_table(spark, folder, "documents")
+    model = quality.train(docs, read_table(spark, folder, "labels"), folds=3, fold=1)
+    scored = docs.select("doc_id", held_out(F.col("doc_id"), 3, 1).alias("held_out"),
+                         quality.scorer(model)("text").alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def _listed(spans: Column) -> Column:
+    """Spans as text: kind:start:end, joined by commas."""
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: how many spans of each fixed format, and all spans."""
+    docs = read_table(spark, folder, "documents")
+    found = docs.select("doc_id", personal_data.finder(personal_data.train(docs))("text").alias("spans"))
+    counts = [F.size(F.filter("spans.fixed", lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}")
+              for kind in personal_data.KINDS]
+    return found.select("doc_id", *counts, F.sha2(_listed(F.col("spans.fixed")).cast("binary"), 256).alias("base_sha256"),
+                        _listed(F.col("spans.found")).alias("spans"))
