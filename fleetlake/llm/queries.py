@@ -51,7 +51,8 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data in every document: how many spans of each fixed format, and all spans."""
     docs = read_table(spark, folder, "documents")
     found = docs.select("doc_id", personal_data.finder(personal_data.train(docs))("text").alias("spans"))
-    counts = [F.size(F.filter("spans.fixed", lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}")
+    kinds = F.col("spans.fixed.kind")
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}")
               for kind in personal_data.KINDS]
     return found.select("doc_id", *counts, F.sha2(_listed(F.col("spans.fixed")).cast("binary"), 256).alias("base_sha256"),
                         _listed(F.col("spans.found")).alias("spans"))
