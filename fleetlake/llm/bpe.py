@@ -27,7 +27,7 @@ from fleetlake.llm.workers import ship_package
 # How the vocabulary's words are told apart before merging: contractions, letters, digits, other
 # signs, each with one leading space, and white space.
 WORD_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-CACHED_FRAGMENTS = 1 << 20  # per worker process; emptied when full
+CACHED_FRAGMENTS = 1 << 19  # per worker process; emptied when full
 CACHED_LENGTH = 64  # bytes; longer fragments hardly repeat
 ID_BYTES = 4
 
@@ -152,5 +152,19 @@ def decoder(path: str) -> Callable[[Column], Column]:
     return decode
 
 
+def round_trip(path: str) -> Callable[[Column], Column]:
+    """A column function from text to its ids and to what these decode to, in one pass: ``ids, decoded``."""
+    vocabulary = read_vocabulary(path)
+
+    @F.pandas_udf("struct<ids:binary,decoded:string>")
+    def recode(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        own = codec(vocabulary)
+        for batch in texts:
+            ids = batch.map(own.encode)
+            yield pd.DataFrame({"ids": ids, "decoded": ids.map(own.decode)})
+
+    return recode
+
+
 def token_count(ids: Column) -> Column:
     return (F.octet_length(ids) / ID_BYTES).cast("long")

@@ -11,12 +11,11 @@ from fleetlake.sources.tables import read_table
 
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Token ids of every document and the text they decode to, as digests."""
-    path = bpe.vocabulary_path()
-    docs = read_table(spark, folder, "documents").select("doc_id", bpe.encoder(path)("text").alias("ids"))
-    docs = docs.select("doc_id", "ids", bpe.decoder(path)("ids").alias("decoded"))
-    return docs.select("doc_id", bpe.token_count(F.col("ids")).alias("n_tokens"),
-                       F.sha2("ids", 256).alias("ids_sha256"),
-                       F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+    recode = bpe.round_trip(bpe.vocabulary_path())
+    docs = read_table(spark, folder, "documents").select("doc_id", recode("text").alias("text"))
+    return docs.select("doc_id", bpe.token_count(F.col("text.ids")).alias("n_tokens"),
+                       F.sha2("text.ids", 256).alias("ids_sha256"),
+                       F.sha2(F.col("text.decoded").cast("binary"), 256).alias("decoded_sha256"))
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
