@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from fleetlake.llm import bpe, packing, personal_data, quality, toxicity
+from fleetlake.llm import bpe, exact_dedup, packing, personal_data, quality, toxicity
 from fleetlake.llm.labelled import held_out
 from fleetlake.sources.tables import read_table
 
@@ -55,3 +55,8 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
               for kind in personal_data.KINDS]
     return found.select("doc_id", *counts, F.sha2(_listed(F.col("spans.fixed")).cast("binary"), 256).alias("base_sha256"),
                         _listed(F.col("spans.found")).alias("spans"))
+
+
+def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document, the one of its exact copies that stays."""
+    return exact_dedup.duplicates(read_table(spark, folder, "documents"))
