@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from fleetlake.llm import bpe, exact_dedup, packing, personal_data, quality, toxicity
+from fleetlake.llm import bpe, exact_dedup, fingerprints, packing, personal_data, quality, toxicity
 from fleetlake.llm.labelled import held_out
 from fleetlake.sources.tables import read_table
 
@@ -60,3 +60,15 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """For every document, the one of its exact copies that stays."""
     return exact_dedup.duplicates(read_table(spark, folder, "documents"))
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's fingerprint, and how alike it is to an edited text's and to the next document's."""
+    found = fingerprints.fingerprints(read_table(spark, folder, "documents"))
+    own, changed = F.col("fingerprint"), F.col("edited_fingerprint")
+    return found.select("doc_id", F.char_length("text").cast("long").alias("n_chars"),
+                        F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
+                        fingerprints.as_text(own).alias("fingerprint"),
+                        fingerprints.as_text(changed).alias("edited_fingerprint"),
+                        fingerprints.likeness(own, changed).alias("near_edited"),
+                        fingerprints.likeness(own, F.col("next_fingerprint")).alias("near_next"))
