@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from fleetlake.llm import bpe, exact_dedup, fingerprints, packing, personal_data, quality, toxicity
+from fleetlake.llm import bpe, exact_dedup, fingerprints, near_dedup, packing, personal_data, quality, toxicity
 from fleetlake.llm.labelled import held_out
 from fleetlake.sources.tables import read_table
 
@@ -72,3 +72,8 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
                         fingerprints.as_text(changed).alias("edited_fingerprint"),
                         fingerprints.likeness(own, changed).alias("near_edited"),
                         fingerprints.likeness(own, F.col("next_fingerprint")).alias("near_next"))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document, the group of near copies it belongs to, by runs of two words."""
+    return near_dedup.near_duplicates(read_table(spark, folder, "documents"), words=2, percent=80)
