@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from fleetlake.llm import bpe, exact_dedup, fingerprints, near_dedup, packing, personal_data, quality, toxicity
+from fleetlake.llm import (bpe, exact_dedup, fingerprints, language_model, main_text, near_dedup, packing, personal_data,
+                           quality, toxicity)
 from fleetlake.llm.labelled import held_out
 from fleetlake.sources.tables import read_table
 
@@ -77,3 +78,17 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """For every document, the group of near copies it belongs to, by runs of two words."""
     return near_dedup.near_duplicates(read_table(spark, folder, "documents"), words=2, percent=80)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = read_table(spark, folder, "pages")
+    extract = main_text.extractor(main_text.train(pages))
+    return pages.select("page_id", "url", extract("html").alias("text")).withColumn(
+        "n_chars", F.char_length("text").cast("long"))
+
+
+def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """The probability of every document under the language model and under word frequencies."""
+    docs = read_table(spark, folder, "documents")
+    return language_model.scores(docs, held_out(F.col("doc_id"), 10, 0))
