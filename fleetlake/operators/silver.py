@@ -12,20 +12,24 @@ duplicate window.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from fleetlake.contracts import EVENT
 from fleetlake.functions import jsonfields as J
 from fleetlake.functions.arrays import string_set
-from fleetlake.functions.timefmt import utc_date, utc_hour
+from fleetlake.functions.jsonfields import blank
+from fleetlake.functions.timefmt import batch_id_instant, utc_date, utc_hour
 from fleetlake.operators.companies import company_bronze, first_valid_companies
 from fleetlake.operators.integrity import (DEFAULT_WIDTH_SECONDS, boundary_reason, company_reasons,
                                            integrity_flags, join_companies, with_interval)
 from fleetlake.operators.validate import parsed_time_col, with_event_checks
-from fleetlake.sources.bronze import kind_col, parse_events, settle
+from fleetlake.session import checkpoint_root
+from fleetlake.sources.bronze import batch_id_of_path, kind_col, parse_events, settle
+from fleetlake.sources.tables import path_exists
 
 SILVER_COLUMNS = ("event_id", "driver_id", "company_id", "truck_id", "event_type", "timestamp", "feed",
                   "batch_id", "date", "hour")
+LINE_COLUMNS = ("line_id", "path", "line")
 
 
 def event_checks(lines: DataFrame) -> DataFrame:
@@ -73,14 +77,17 @@ def classify(assessed: DataFrame) -> DataFrame:
             .drop("_dup"))
 
 
+def _silver_columns() -> list[Column]:
+    return [*[F.col(c) for c in EVENT.names if c != "timestamp"], F.col("ts").alias("timestamp"), F.col("feed"),
+            F.col("batch_id"), utc_date(F.col("ts")).alias("date"), utc_hour(F.col("ts")).alias("hour")]
+
+
 def silver_rows(classified: DataFrame) -> DataFrame:
-    return classified.where("to_silver").select(
-        *[c for c in EVENT.names if c != "timestamp"], F.col("ts").alias("timestamp"), "feed", "batch_id",
-        utc_date(F.col("ts")).alias("date"), utc_hour(F.col("ts")).alias("hour"))
+    return classified.where("to_silver").select(*_silver_columns())
 
 
 def quarantine_rows(classified: DataFrame) -> DataFrame:
-    return classified.where(~F.col("to_silver")).select("line_id", "path", "line", "reasons")
+    return classified.where(~F.col("to_silver")).select(*LINE_COLUMNS, "reasons")
 
 
 def to_silver(lines: DataFrame, company_lines: DataFrame, width_seconds: int = DEFAULT_WIDTH_SECONDS) -> DataFrame:
@@ -92,24 +99,57 @@ def to_quarantine(lines: DataFrame, company_lines: DataFrame,
     return quarantine_rows(classify(assess_events(lines, company_lines, width_seconds)))
 
 
+def batch_hour(path: Column) -> list[Column]:
+    """UTC ``date`` and ``hour`` of the batch that a line's path names; null without a batch."""
+    start = batch_id_instant(batch_id_of_path(path))
+    return [utc_date(start).alias("date"), utc_hour(start).alias("hour")]
+
+
+def _same_hour(a: str, b: str) -> Column:
+    return F.expr(f"{a}.date <=> {b}.date AND {a}.hour <=> {b}.hour")
+
+
 def write_silver(lines: DataFrame, company_lines: DataFrame, silver_path: str, quarantine_path: str,
-                 width_seconds: int = DEFAULT_WIDTH_SECONDS) -> dict:
-    """Writes silver Parquet by ``date``/``hour`` and quarantine Parquet by ``feed``.
+                 width_seconds: int = DEFAULT_WIDTH_SECONDS, keep_duplicates: bool = True) -> dict:
+    """Brings silver and quarantine, both Parquet by ``date`` and ``hour``, up to date with more lines.
 
-    The classified lines are checkpointed to the shared checkpoint folder first, so the input is
-    parsed once and a lost executor does not force a re-parse. Whole hours are overwritten
-    (dynamic partition overwrite), so a rerun over the same lines changes nothing.
-    Returns the counts of lines in and rows written.
-    """
-    from fleetlake.session import checkpoint_root
+    Every hour that the lines belong to is worked out anew from the lines it already holds and the new
+    ones, and replaced as a whole. So lines may come in any order and number of runs, and a rerun
+    changes nothing. A line that comes again under its ``path`` and ``line_id`` replaces itself. The
+    stored rows keep their line for that; read them with :func:`read_silver` and :func:`read_quarantine`.
+    With ``keep_duplicates`` false, duplicates are left out of quarantine.
 
+    Returns how many non-blank lines came in, and the rows that the replaced hours now hold.
+    """
+    if 3600 % width_seconds:
+        raise ValueError("an hour must hold a whole number of batches")
     spark = lines.sparkSession
     checkpoint_root(spark)
-    classified = classify(assess_events(lines, company_lines, width_seconds)).checkpoint(eager=True)
-    (silver_rows(classified).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("date", "hour").parquet(silver_path))
-    quarantine = quarantine_rows(classified).withColumn("feed", F.regexp_extract("path", r"(?:^|/)raw/([^/]+)/", 1))
-    (quarantine.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("feed").parquet(quarantine_path))
-    counts = classified.agg(F.count("*").alias("lines"), F.count_if("to_silver").alias("silver")).first()
-    return {"lines": counts["lines"], "silver": counts["silver"], "quarantine": counts["lines"] - counts["silver"]}
+    new = lines.select(*LINE_COLUMNS, *batch_hour(F.col("path"))).where(~blank(F.col("line"))).checkpoint()
+    hours = new.select("date", "hour").distinct()
+    pool = new.select(*LINE_COLUMNS)
+    for stored in (silver_path, quarantine_path):
+        if path_exists(spark, stored):
+            held = spark.read.parquet(stored).where("line_id IS NOT NULL")
+            held = held.alias("held").join(hours.alias("touched"), _same_hour("held", "touched"), "left_semi")
+            pool = pool.union(held.join(new, ["path", "line_id"], "left_anti").select(*LINE_COLUMNS))
+    classified = classify(assess_events(pool, company_lines, width_seconds)).checkpoint()
+    good = classified.where("to_silver").select(*_silver_columns(), *LINE_COLUMNS)
+    bad = classified.where("NOT to_silver").select(*LINE_COLUMNS, "reasons", *batch_hour(F.col("path")))
+    if not keep_duplicates:
+        bad = bad.where(~F.array_contains("reasons", "duplicate"))
+    for rows, path in ((good, silver_path), (bad, quarantine_path)):
+        # An hour that has become empty is replaced as well: each gets a row without a line.
+        (rows.unionByName(hours, allowMissingColumns=True).hint("rebalance", "date", "hour").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("date", "hour").parquet(path))
+    return {"lines": new.count(), "silver": good.count(), "quarantine": bad.count()}
+
+
+def read_silver(spark: SparkSession, path: str) -> DataFrame:
+    """The silver rows written by :func:`write_silver`."""
+    return spark.read.parquet(path).where("line_id IS NOT NULL").select(*SILVER_COLUMNS)
+
+
+def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
+    """The quarantined lines written by :func:`write_silver`."""
+    return spark.read.parquet(path).where("line_id IS NOT NULL").select(*LINE_COLUMNS, "reasons")

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from fleetlake.operators import quality as Q
 from fleetlake.operators.companies import company_bronze
-from fleetlake.operators.silver import assess_events, classify, event_checks, quarantine_rows, silver_rows
+from fleetlake.operators.silver import (assess_events, classify, event_checks, read_quarantine, read_silver, silver_rows,
+                                        write_silver)
+from fleetlake.session import scratch_dir
 from fleetlake.sources import tables
 
 
@@ -14,14 +16,22 @@ def _classified(spark: SparkSession, folder: str) -> DataFrame:
     return classify(assess_events(tables.event_lines(spark, folder), tables.company_lines(spark, folder)))
 
 
+def _written(spark: SparkSession, folder: str) -> tuple[str, str]:
+    """Writes silver and quarantine of all event lines below the shared checkpoint folder."""
+    work = scratch_dir(spark, "silver")
+    write_silver(tables.event_lines(spark, folder), tables.company_lines(spark, folder), f"{work}/silver",
+                 f"{work}/quarantine")
+    return f"{work}/silver", f"{work}/quarantine"
+
+
 def bronze_to_silver(spark: SparkSession, folder: str) -> DataFrame:
-    """Accepted, deduplicated events typed to UTC with their date and hour."""
-    return silver_rows(_classified(spark, folder))
+    """Writes silver and quarantine, and returns the accepted, deduplicated events."""
+    return read_silver(spark, _written(spark, folder)[0])
 
 
 def bronze_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """Every non-blank event line kept out of silver, with all its reasons."""
-    return quarantine_rows(_classified(spark, folder))
+    """Writes silver and quarantine, and returns every line kept out of silver with all its reasons."""
+    return read_quarantine(spark, _written(spark, folder)[1])
 
 
 def quality_breakdown(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,7 +51,7 @@ def quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def company_daily_volume(spark: SparkSession, folder: str) -> DataFrame:
     """Silver events per company, feed, date and hour: count, trucks, first and last instant."""
-    s = bronze_to_silver(spark, folder)
+    s = silver_rows(_classified(spark, folder))
     return s.groupBy("company_id", "feed", "date", "hour").agg(
         F.count("*").alias("events"), F.count_distinct("truck_id").alias("trucks"),
         F.min("timestamp").alias("first_ts"), F.max("timestamp").alias("last_ts"))

@@ -7,10 +7,11 @@ shared checkpoint root, and returns the final result. The same functions of
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from fleetlake.operators.companies import company_bronze, first_valid_companies
 from fleetlake.operators.generate import feed_specs
+from fleetlake.operators.silver import read_silver
 from fleetlake.session import scratch_dir
 from fleetlake.sources import landing, tables
 from fleetlake.streaming import jobs
@@ -37,8 +38,7 @@ def stream_to_silver(spark: SparkSession, folder: str) -> DataFrame:
                           tables.company_lines(spark, folder), f"{work}/silver", f"{work}/quarantine",
                           f"{work}/metrics", f"{work}/checkpoint")
     q.awaitTermination()
-    return spark.read.parquet(f"{work}/silver").select(
-        "event_id", "driver_id", "company_id", "truck_id", "event_type", "timestamp", "feed", "batch_id", "date", "hour")
+    return read_silver(spark, f"{work}/silver")
 
 
 def stream_events(spark: SparkSession, folder: str, n_intervals: int = 8) -> DataFrame:

@@ -8,8 +8,6 @@ micro-batch replayed after a failure changes nothing.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -17,18 +15,14 @@ from fleetlake.functions.timefmt import batch_id_instant
 from fleetlake.operators.backfill import backfill
 from fleetlake.operators.batches import interval_spine
 from fleetlake.operators.generate import FeedSpec
-from fleetlake.operators.silver import assess_events, classify, event_checks, quarantine_rows, silver_rows
+from fleetlake.operators.silver import assess_events, event_checks, read_silver, write_silver
 from fleetlake.operators.integrity import DEFAULT_WIDTH_SECONDS
 from fleetlake.sources import landing
+from fleetlake.sources.tables import path_exists
 
 LINE_SCHEMA = "line_id bigint, path string, line_no bigint, line string"
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def _is_file(spark: SparkSession, path: str) -> bool:
     p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -50,71 +44,52 @@ def read_line_stream(spark: SparkSession, path: str, files_per_trigger: int | No
 
 # ---------------------------------------------------------------- quality metrics
 
-def start_quality_metrics(lines: DataFrame, sink: str, checkpoint: str, trigger: dict | None = None,
-                          watermark: str = "2 days") -> StreamingQuery:
+def start_quality_metrics(lines: DataFrame, sink: str, checkpoint: str, trigger: dict | None = None
+                          ) -> StreamingQuery:
     """Counts non-blank lines and lenient-corrupt lines per ``(feed, batch_id)``.
 
-    The aggregation runs in update mode; each trigger appends its changed groups with the
-    epoch number, and :func:`read_quality_metrics` keeps the newest row per group. The
-    watermark on the batch's start bounds the state; rows later than it are dropped and
-    reported in the query's progress.
+    Each micro-batch writes its own counts under its number, so a replay writes the same again, and
+    :func:`read_quality_metrics` adds them up. No state is held and no line is too late to count.
     """
-    checked = event_checks(lines).withColumn("interval_start", batch_id_instant(F.col("batch_id")))
-    agg = (checked.withWatermark("interval_start", watermark)
-           .groupBy("feed", "batch_id", "interval_start")
-           .agg(F.count("*").alias("row_count"), F.count_if(~F.col("is_valid")).alias("corrupt_count")))
-
     def write(batch: DataFrame, epoch: int) -> None:
-        (batch.withColumn("epoch", F.lit(epoch)).write.mode("overwrite")
-         .parquet(f"{sink.rstrip('/')}/epoch={epoch}"))
+        checked = event_checks(batch).withColumn("interval_start", batch_id_instant(F.col("batch_id")))
+        (checked.groupBy("feed", "batch_id", "interval_start")
+         .agg(F.count("*").alias("row_count"), F.count_if(~F.col("is_valid")).alias("corrupt_count"))
+         .write.mode("overwrite").parquet(f"{sink.rstrip('/')}/epoch={epoch}"))
 
-    w = agg.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
+    w = lines.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return w.trigger(**(trigger or {"availableNow": True})).start()
 
 
 def read_quality_metrics(spark: SparkSession, sink: str) -> DataFrame:
-    """Newest counts per ``(feed, batch_id)`` with the corrupt percentage."""
-    if not _path_exists(spark, sink):
+    """Total counts per ``(feed, batch_id)`` with the corrupt percentage."""
+    if not path_exists(spark, sink):
         return spark.createDataFrame([], "feed string, batch_id string, interval_start timestamp, row_count bigint, "
                                          "corrupt_count bigint, corrupt_pct double")
     df = spark.read.parquet(sink)
-    latest = df.groupBy("feed", "batch_id").agg(F.max_by(F.struct("interval_start", "row_count", "corrupt_count"),
-                                                         F.col("epoch")).alias("r"))
-    return latest.select("feed", "batch_id", "r.interval_start", "r.row_count", "r.corrupt_count",
-                         F.round(100.0 * F.col("r.corrupt_count") / F.col("r.row_count"), 2).alias("corrupt_pct"))
+    total = df.groupBy("feed", "batch_id", "interval_start").agg(
+        F.sum("row_count").alias("row_count"), F.sum("corrupt_count").alias("corrupt_count"))
+    return total.withColumn("corrupt_pct", F.round(100.0 * F.col("corrupt_count") / F.col("row_count"), 2))
 
 
 # ---------------------------------------------------------------- silver
 
 def silver_batch(batch: DataFrame, company_lines: DataFrame, silver: str, quarantine: str, metrics: str,
                  epoch: int, width_seconds: int = DEFAULT_WIDTH_SECONDS) -> None:
-    """Processes one micro-batch of lines into silver and quarantine.
+    """Brings silver and quarantine up to date with one micro-batch, by the writer of the batch job.
 
-    Within the batch the batch rules apply (lowest ``event_id`` per driver and instant). Rows
-    whose key is already in silver are dropped and counted, which also makes a replay append
-    nothing. Quarantine and metrics are written per epoch with overwrite.
+    The number of accepted lines is written under the micro-batch's number, for
+    :func:`duplicates_dropped`; a replay writes the same again.
     """
-    spark = batch.sparkSession
-    classified = classify(assess_events(batch, company_lines, width_seconds)).persist()
-    new = silver_rows(classified).persist()
-    hours = new.select("date", "hour").distinct().collect()  # hours touched by one micro-batch
-    dropped_existing = 0
-    if hours and _path_exists(spark, silver):
-        touched = reduce(lambda a, b: a | b, [(F.col("date") == r["date"]) & (F.col("hour") == r["hour"]) for r in hours])
-        existing = spark.read.parquet(silver).where(touched).select("driver_id", "timestamp")
-        fresh = new.join(existing, ["driver_id", "timestamp"], "left_anti")
-        dropped_existing = new.count() - fresh.count() if existing.limit(1).count() else 0
-    else:
-        fresh = new
-    fresh.write.mode("append").partitionBy("date", "hour").parquet(silver)
-    q = quarantine_rows(classified)
-    (q.where(~F.array_contains("reasons", "duplicate")).withColumn("epoch", F.lit(epoch))
-     .write.mode("overwrite").parquet(f"{quarantine.rstrip('/')}/epoch={epoch}"))
-    dup_in_batch = q.where(F.array_contains("reasons", "duplicate")).count()
-    (spark.createDataFrame([(epoch, dup_in_batch + dropped_existing)], "epoch long, duplicates_dropped long")
-     .write.mode("overwrite").parquet(f"{metrics.rstrip('/')}/epoch={epoch}"))
-    new.unpersist()
-    classified.unpersist()
+    accepted = assess_events(batch, company_lines, width_seconds).where("accepted")
+    (accepted.agg(F.count("*").alias("accepted")).write.mode("overwrite").parquet(f"{metrics.rstrip('/')}/epoch={epoch}"))
+    write_silver(batch, company_lines, silver, quarantine, width_seconds, keep_duplicates=False)
+
+
+def duplicates_dropped(spark: SparkSession, silver: str, metrics: str) -> int:
+    """How many accepted lines the stream left out of silver as duplicates."""
+    accepted = spark.read.parquet(metrics).agg(F.sum("accepted")).first()[0] or 0
+    return accepted - read_silver(spark, silver).count()
 
 
 def start_silver(lines: DataFrame, company_lines: DataFrame, silver: str, quarantine: str, metrics: str,

@@ -5,7 +5,8 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from fleetlake.operators import companies as C
-from fleetlake.operators.silver import assess_events, classify, quarantine_rows, silver_rows, write_silver
+from fleetlake.operators.silver import (assess_events, classify, quarantine_rows, read_quarantine, read_silver,
+                                        silver_rows, write_silver)
 from tests.rows import company, event, event_path, lines
 
 B = "20240101T120000Z"
@@ -66,12 +67,33 @@ def test_silver_plus_quarantine_is_input_and_duplicates_keep_lowest_id(spark, wo
     assert counts == {"lines": 7, "silver": 2, "quarantine": 5}
     again = write_silver(ev, _companies(spark), f"{work}/silver", f"{work}/quarantine")
     assert again == counts
-    assert spark.read.parquet(f"{work}/silver").count() == 2
-    assert spark.read.parquet(f"{work}/quarantine").count() == 5
-    row = spark.read.parquet(f"{work}/silver").where("event_id = 'y'").first()
+    assert read_silver(spark, f"{work}/silver").count() == 2
+    assert read_quarantine(spark, f"{work}/quarantine").count() == 5
+    row = read_silver(spark, f"{work}/silver").where("event_id = 'y'").first()
     assert (row["date"], row["hour"]) == (dt.date(2024, 1, 1), 12)
 
 
+def test_later_runs_keep_what_an_hour_holds(spark, work):
+    early, late = "20240101T120000Z", "20240101T121500Z"
+    first = lines(spark, [(event_path(early), event(event_id="m", company_id="early")), (event_path(early), "{broken")])
+    moved = {"event_id": "n", "company_id": "early", "timestamp": "2024-01-01T12:20:00Z"}
+    second = lines(spark, [(event_path(late), event(**moved)),
+                           (event_path(early, rerun=True), event(event_id="a", company_id="early")), (event_path(late), "[]")], first_id=10)
+    for order, name in (((first, second, first), "forward"), ((second, first), "backward")):
+        paths = f"{work}/{name}/silver", f"{work}/{name}/quarantine"
+        for part in order:
+            write_silver(part, _companies(spark), *paths)
+        both = classify(assess_events(first.union(second), _companies(spark)))
+        assert sorted(read_silver(spark, paths[0]).collect()) == sorted(silver_rows(both).collect())
+        assert {r["line_id"]: r["reasons"] for r in read_quarantine(spark, paths[1]).collect()} == {
+            1: ["duplicate"], 2: ["unparseable_json"], 12: ["unparseable_json"]}
+    replaced = lines(spark, [(event_path(late), event(**moved | {"event_type": "?"}))], first_id=10)
+    alone = f"{work}/alone/silver", f"{work}/alone/quarantine"
+    write_silver(second.where("line_id = 10"), _companies(spark), *alone)
+    write_silver(replaced, _companies(spark), *alone)
+    assert read_silver(spark, alone[0]).count() == 0 and read_quarantine(spark, alone[1]).count() == 1
+
+
 def test_append_companies(spark):
     incoming = C.company_bronze(lines(spark, [
         company("stored"),                                    # 1 already stored

@@ -2,11 +2,9 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from fleetlake.operators import generate as G
 from fleetlake.operators.backfill import backfill
-from fleetlake.operators.silver import to_silver
+from fleetlake.operators.silver import read_quarantine, read_silver, to_silver
 from fleetlake.sources import landing
 from fleetlake.streaming import jobs
 from tests.rows import company, event, event_path, lines
@@ -41,14 +39,13 @@ def test_silver_stream_restart_equals_batch(spark, work):
     second.write.parquet(f"{src}/part=2")
     stream = spark.readStream.schema(jobs.LINE_SCHEMA).option("recursiveFileLookup", "true").parquet(src)
     jobs.start_silver(stream, comps, **args).awaitTermination()
-    got = sorted(tuple(r) for r in spark.read.parquet(args["silver"]).select("event_id", "timestamp", "batch_id").collect())
+    got = sorted(tuple(r) for r in read_silver(spark, args["silver"]).select("event_id", "timestamp", "batch_id").collect())
     want = sorted(tuple(r) for r in to_silver(first.unionByName(second), comps).select("event_id", "timestamp",
                                                                                          "batch_id").collect())
     assert got == want and [g[0] for g in got] == ["a", "c"]
-    q = spark.read.parquet(args["quarantine"]).select("line_id").collect()
+    q = read_quarantine(spark, args["quarantine"]).select("line_id").collect()
     assert sorted(r["line_id"] for r in q) == [3, 4, 12]
-    dropped = spark.read.parquet(args["metrics"]).agg(F.sum("duplicates_dropped")).first()[0]
-    assert dropped == 2
+    assert jobs.duplicates_dropped(spark, args["silver"], args["metrics"]) == 2
 
 
 def test_quality_metrics_restart_counts_once(spark, work):
