@@ -44,15 +44,17 @@ def poisson_cdf_terms(rate: float) -> int:
 def poisson_cdf(rate: Column, terms: int) -> Column:
     """Cumulative Poisson probabilities P(N <= k) for k = 0..terms-1, as an array column.
 
-    Built per row from the rate in log space; meant to be evaluated once per setting row (a feed)
-    and joined to the rows that draw from it.
+    Built per row from the rate, each term from the one before and in log space; meant to be evaluated
+    once per setting row (a feed) and joined to the rows that draw from it.
     """
-    ks = F.sequence(F.lit(0), F.lit(terms - 1))
-    log_fact = lambda k: F.aggregate(F.sequence(F.lit(1), F.greatest(k, F.lit(1))), F.lit(0.0),
-                                     lambda acc, i: acc + F.log(i.cast("double")))
-    pmf = F.transform(ks, lambda k: F.exp(-rate + k.cast("double") * F.log(rate) - F.when(k == 0, F.lit(0.0))
-                                          .otherwise(log_fact(k))))
-    return F.transform(ks, lambda k: F.aggregate(F.slice(pmf, 1, k + 1), F.lit(0.0), lambda a, x: a + x))
+    start = F.struct((-rate).alias("log"), F.exp(-rate).alias("sum"), F.array(F.exp(-rate)).alias("cdf"))
+
+    def add(so_far: Column, k: Column) -> Column:
+        log = so_far["log"] + F.log(rate) - F.log(k.cast("double"))
+        total = so_far["sum"] + F.exp(log)
+        return F.struct(log.alias("log"), total.alias("sum"), F.array_append(so_far["cdf"], total).alias("cdf"))
+
+    return F.aggregate(F.sequence(F.lit(1), F.lit(terms - 1)), start, add, lambda end: end["cdf"])
 
 
 def poisson_from_cdf(cdf: Column, u: Column) -> Column:

@@ -25,10 +25,12 @@ def blank(line: Column) -> Column:
 def parse_object(line: Column) -> Column:
     """The line as a VARIANT when it is one whole JSON object, else SQL null.
 
-    ``try_parse_json`` accepts text after the first value, so the braces are anchored too.
+    ``try_parse_json`` accepts text after the first value, so the line is parsed as the only item of an
+    array, which anything after the object breaks or turns into a second item.
     """
-    braced = line.rlike(r"^\s*\{") & line.rlike(r"\}\s*$")
-    return F.when(braced, F.try_parse_json(line))
+    items = F.try_parse_json(F.concat(F.lit("["), line, F.lit("]")))
+    alone = line.rlike(r"^\s*\{") & line.rlike(r"\}\s*$") & F.variant_get(items, "$[1]", "variant").isNull()
+    return F.when(alone, F.variant_get(items, "$[0]", "variant"))
 
 
 def field_variant(v: Column, name: str) -> Column:

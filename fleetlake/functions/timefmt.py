@@ -11,16 +11,16 @@ from __future__ import annotations
 from pyspark.sql import Column, functions as F
 
 # Date, T or space, time, optional fraction of up to six digits, optional Z or +hh:mm zone.
-ISO_LENIENT = r"^\d{4}-\d{2}-\d{2}[T ]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?$"
+ISO_LENIENT = r"^\d{4}-\d{2}-\d{2}[T ]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?\z"
 # The same with the zone required.
-ISO_STRICT = r"^\d{4}-\d{2}-\d{2}[T ]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})$"
-ZONE_AT_END = r"(Z|[+-]\d{2}:\d{2})$"
+ISO_STRICT = r"^\d{4}-\d{2}-\d{2}[T ]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})\z"
+ZONE_AT_END = r"(Z|[+-]\d{2}:\d{2})\z"
 
 MICROS_PER_SECOND = 1_000_000
 MICROS_PER_HOUR = 3_600 * MICROS_PER_SECOND
 MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
-BATCH_ID_PATTERN = r"^\d{8}T\d{6}Z$"
+BATCH_ID_PATTERN = r"^\d{8}T\d{6}Z\z"
 
 
 def parse_instant(s: Column, zone_required: bool = False) -> Column:

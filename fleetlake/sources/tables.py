@@ -54,3 +54,8 @@ def feed_configs(spark: SparkSession, folder: str) -> DataFrame:
 
 def landing_files(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "landing_files")
+
+
+def budget_feeds(spark: SparkSession, folder: str) -> DataFrame:
+    """Settings of feeds in budget mode, with the columns of ``feed_configs``."""
+    return read_table(spark, folder, "budget_feeds")

@@ -1,45 +1,44 @@
-"""Interval alignment of made-up instants on 2025-11-09, UTC."""
+"""Instants fall into the interval that starts at or before them, whatever the session's time zone."""
 
 import datetime as dt
 
 import pytest
 from pyspark.sql import functions as F
 
+from fleetlake.functions.timefmt import batch_id_instant, format_batch_id, parse_instant
 from fleetlake.operators.batches import assign_batches
-from fleetlake.functions.timefmt import batch_id_instant, format_batch_id
 
-D = dt.date(2025, 11, 9)
+UTC = dt.timezone.utc
 
 
-def at(h, m, s, us=0):
-    return dt.datetime(D.year, D.month, D.day, h, m, s, us, tzinfo=dt.timezone.utc)
+@pytest.mark.parametrize("width", [7, 90, 900, 1800])
+def test_intervals_tile_the_day(spark, width):
+    leap_day = dt.datetime(2028, 2, 29, tzinfo=UTC)
+    instants = [leap_day + dt.timedelta(seconds=s, microseconds=u) for s in range(3, 86_400, 4_999) for u in (0, 1, 999_999)]
+    rows = assign_batches(spark.createDataFrame([(t,) for t in instants], "ts timestamp").withColumn("us", F.unix_micros("ts")),
+                          "ts", width, "epoch").select("us", F.unix_micros("batch_start").alias("a"), F.unix_micros("batch_end").alias("b"))
+    for r in rows.collect():
+        assert r["a"] <= r["us"] < r["b"] and r["b"] - r["a"] == width * 10 ** 6 and r["a"] % (width * 10 ** 6) == 0
 
 
-@pytest.mark.parametrize("width,anchor,ts,start", [
-    (1, "epoch", at(12, 0, 5, 999999), at(12, 0, 5)),
-    (5, "epoch", at(12, 0, 7), at(12, 0, 5)),
-    (10, "epoch", at(12, 17, 34), at(12, 17, 30)),
-    (10, "epoch", at(12, 17, 40), at(12, 17, 40)),
-    (60, "epoch", at(12, 17, 45), at(12, 17, 0)),
-    (600, "epoch", at(12, 25, 0), at(12, 20, 0)),
-    (3600, "epoch", at(13, 45, 30), at(13, 0, 0)),
-    (420, "epoch", at(13, 17, 34), at(13, 17, 0)),
-    (420, "hour", at(13, 17, 34), at(13, 14, 0)),
-])
-def test_alignment(spark, width, anchor, ts, start):
-    df = spark.createDataFrame([(ts,)], "ts timestamp")
-    r = assign_batches(df, "ts", width, anchor).first()
-    assert r["batch_start"].replace(tzinfo=dt.timezone.utc) == start
-    assert r["batch_end"].replace(tzinfo=dt.timezone.utc) == start + dt.timedelta(seconds=width)
-    assert r["batch_id"] == start.strftime("%Y%m%dT%H%M%SZ")
+def test_hour_anchor_restarts_every_hour(spark):
+    at = dt.datetime(2031, 7, 4, 6, 59, 30, tzinfo=UTC)  # 50 minutes do not divide an hour
+    row = assign_batches(spark.createDataFrame([(at,)], "ts timestamp"), "ts", 3000, "hour").first()
+    assert row["batch_id"] == "20310704T065000Z"
 
 
-def test_batch_id_round_trip_ignores_session_zone(spark):
-    prev = spark.conf.get("spark.sql.session.timeZone")
-    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+def test_batch_ids_and_times_ignore_the_session_zone(spark):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/St_Johns")
     try:
-        df = spark.createDataFrame([("20240101T234500Z",), ("2024-01-01",)], "b string")
-        out = df.select(format_batch_id(batch_id_instant(F.col("b"))).alias("x")).collect()
-        assert [r["x"] for r in out] == ["20240101T234500Z", None]
+        ids = ["20280229T233000Z", "20280230T000000Z", "20280229T233000Z\n", None]
+        found = spark.createDataFrame([(i,) for i in ids], "id string").select(format_batch_id(batch_id_instant(F.col("id"))).alias("x"))
+        assert [r["x"] for r in found.collect()] == ["20280229T233000Z", None, None, None]
     finally:
-        spark.conf.set("spark.sql.session.timeZone", prev)
+        spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_a_time_ends_where_its_text_ends(spark):
+    texts = ["2028-02-29T10:00:00Z", "2028-02-29T10:00:00Z\n", "2028-02-29T10:00:00", "2028-02-29T10:00:00\n"]
+    found = spark.createDataFrame([(t,) for t in texts], "t string").select(parse_instant(F.col("t")).isNotNull().alias("ok"))
+    assert [r["ok"] for r in found.collect()] == [True, False, True, False]

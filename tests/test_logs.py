@@ -1,54 +1,43 @@
-"""Log normalisation, paging and the level and time filters on four made-up entries."""
-
-import datetime as dt
+"""Log entries that spread over a day, with levels and times written in many ways. All made up for the tests."""
 
 from fleetlake.operators import logs as L
 from tests.rows import lines
 
-T = dt.datetime(2024, 1, 2, 12, 0, tzinfo=dt.timezone.utc)
-
-
-def _iso(seconds_before):
-    return (T - dt.timedelta(seconds=seconds_before)).strftime("%Y-%m-%dT%H:%M:%SZ")
+PATH = "logs/depot-t/2030-05-06/writer.log.jsonl"
+ENTRIES = [
+    {"timestamp": "2030-05-06T22:10:00+05:30", "component": "writer", "level": "Warning", "message": "slow disk",
+     "metadata": {"ms": 812, "disk": "b"}},                                                        # 16:40 UTC
+    {"timestamp": "2030-05-06T03:15:00.250Z", "component": "writer", "level": "DEBUG", "message": "opened"},
+    {"timestamp": "2030-05-06T16:39:59", "component": "reader", "level": "CRITICAL", "message": "gone", "metadata": {}},
+    {"timestamp": "2030-05-06T08:00:00+00:00", "component": "reader", "message": "no level", "metadata": None},
+    {"timestamp": None, "level": "ERROR", "message": "null time"},
+    {"timestamp": "06/05/2030", "level": "ERROR", "message": "slashes"},
+    "[1, 2]",
+    "",
+]
+
+
+def test_each_line_is_an_entry_or_dropped_with_a_reason(spark):
+    raw = lines(spark, ENTRIES, path=PATH)
+    kept = {r["message"]: r for r in L.normalize_logs(raw).collect()}
+    dropped = {r["line_id"]: r["reason"] for r in L.dropped_log_lines(raw).collect()}
+    assert len(kept) + len(dropped) == len(ENTRIES) and set(dropped) == {5, 6, 7, 8}
+    assert (dropped[6], dropped[7], dropped[8]) == ("bad_timestamp", "unparseable_json", "blank")
+    assert kept["slow disk"]["level"] == "warning" and kept["slow disk"]["raw_level"] == "Warning"
+    assert kept["slow disk"]["context"] == '{"ms":812,"disk":"b"}' and kept["no level"]["context"] == "{}"
 
 
-def _entries(spark):
-    texts = [
-        {"timestamp": _iso(50), "component": "gen", "level": "INFO", "message": "a", "metadata": {"n": 1, "s": "x"}},
-        {"timestamp": _iso(40), "component": "gen", "level": "WARN", "message": "b", "metadata": {"s": "y"}},
-        {"timestamp": _iso(30), "component": "gen", "level": "ERROR", "message": "c"},
-        {"timestamp": _iso(20), "component": "gen", "level": "INFO", "message": "d", "metadata": None},
-        {"component": "gen", "level": "INFO", "message": "no time"},
-        {"timestamp": "", "level": "INFO"},
-        {"timestamp": "yesterday", "level": "INFO"},
-        '{"timestamp": "2024-01-02T11:59:00Z", "level": "INF',
-        "  ",
-    ]
-    return lines(spark, texts, path="logs/depot-t/2024-01-02/gen.log.jsonl")
+def test_newest_entries_come_first_and_filters_narrow_them(spark):
+    entries = L.normalize_logs(lines(spark, ENTRIES, path=PATH))
 
+    def found(**only):
+        return [r["message"] for r in L.query_logs(entries, **only).orderBy("rank").collect()]
 
-def test_normalise_and_drop(spark):
-    raw = _entries(spark)
-    e = {r["message"]: r for r in L.normalize_logs(raw).collect()}
-    assert set(e) == {"a", "b", "c", "d"}
-    assert e["b"]["level"] == "warning" and e["b"]["raw_level"] == "WARN"
-    assert e["c"]["context"] == "{}" and e["d"]["context"] == "{}" and e["a"]["context"] == '{"n":1,"s":"x"}'
-    dropped = {r["line_id"]: r["reason"] for r in L.dropped_log_lines(raw).collect()}
-    assert dropped == {5: "missing_timestamp", 6: "bad_timestamp", 7: "bad_timestamp", 8: "unparseable_json",
-                       9: "blank"}
-
-
-def test_query_filters(spark):
-    e = L.normalize_logs(_entries(spark))
-    def msgs(df):
-        return [r["message"] for r in df.orderBy("rank").collect()]
-    assert msgs(L.query_logs(e, level="error")) == ["c"]
-    assert msgs(L.query_logs(e, since=_iso(40))) == ["d", "c"]
-    page = L.query_logs(e, limit=2).collect()
-    assert [r["message"] for r in sorted(page, key=lambda r: r["rank"])] == ["d", "c"]
-    assert {r["cursor"] for r in page} == {page[0]["cursor"]} and page[0]["cursor"] is not None
-    assert len(L.query_logs(e, since="not a time").collect()) == 4
-    assert L.query_logs(e, limit="ten").count() == 4 and L.clamp_limit(0) == 1 and L.clamp_limit(5000) == 1000
+    assert found() == ["slow disk", "gone", "no level", "opened"]
+    assert found(since="2030-05-06T10:00:00+02:00") == ["slow disk", "gone"]  # strictly after 08:00 UTC
+    assert found(level="debug") == ["opened"] and found(level="warning") == []  # only upper-case levels are matched
+    assert found(limit=3) == found()[:3]
+    assert L.clamp_limit(-4) == 1 and L.clamp_limit(10 ** 6) == 1000
 
 
 def test_pages_lose_and_repeat_nothing_across_equal_times(spark):

@@ -96,3 +96,10 @@ def test_company_lines(spark):
     assert got[8][0] is True and len(got[8][1]) == 4
     assert got[9] == (False, ["unparseable_json"], None, None)
     assert b.where(F.col("line_id") == 8).select("company_id_v").first()[0] is None
+
+
+def test_only_whole_single_objects_are_records(spark):
+    texts = ['{"event_id": "a"} junk}', '{"event_id": "a"} {"x": 1}', '{"event_id": "a"}, {"x": 1}', '{"event_id": "a"}}',
+             ' {"event_id": "} x"} ', '{}']
+    found = read_event_bronze(lines(spark, texts)).collect()
+    assert sorted((r["line_id"], r["event_id"]) for r in found) == [(5, "} x"), (6, None)]
