@@ -3,7 +3,6 @@ micro-batch replayed after a failure changes nothing.
 
 * :func:`start_quality_metrics`  live row and corrupt counts per feed and batch
 * :func:`start_silver`           landed lines to silver and quarantine under the batch rules
-* :func:`start_generation`       one interval of every feed per trigger, skipping landed ones
 """
 
 from __future__ import annotations
@@ -12,12 +11,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetlake.functions.timefmt import batch_id_instant
-from fleetlake.operators.backfill import backfill
-from fleetlake.operators.batches import interval_spine
-from fleetlake.operators.generate import FeedSpec
 from fleetlake.operators.silver import assess_events, event_checks, read_silver, write_silver
 from fleetlake.operators.integrity import DEFAULT_WIDTH_SECONDS
-from fleetlake.sources import landing
 from fleetlake.sources.tables import path_exists
 
 LINE_SCHEMA = "line_id bigint, path string, line_no bigint, line string"
@@ -103,73 +98,3 @@ def start_silver(lines: DataFrame, company_lines: DataFrame, silver: str, quaran
 
     w = lines.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
     return w.trigger(**(trigger or {"availableNow": True})).start()
-
-
-# ---------------------------------------------------------------- generation
-
-def due_intervals(spark: SparkSession, specs: list[FeedSpec], root: str, last: int) -> dict[str, list[int]]:
-    """Intervals ``0..last`` of every feed that have no metadata below ``root``.
-
-    The interval spine and the anti join against the stored metadata run on the executors;
-    only the intervals still to land come back (one per feed and trigger once caught up).
-    """
-    feeds = spark.createDataFrame([(s.feed, s.origin, s.interval_seconds, s.seed) for s in specs],
-                                  "feed string, origin timestamp, interval_seconds bigint, seed bigint")
-    stored = landing.read_batch_metadata(spark, root).select("feed", "batch_id")
-    missing = interval_spine(feeds.repartition("feed"), last + 1).join(stored, ["feed", "batch_id"], "left_anti")
-    only: dict[str, list[int]] = {}
-    for r in missing.select("feed", "k").collect():
-        only.setdefault(r["feed"], []).append(r["k"])
-    return {f: sorted(ks) for f, ks in only.items()}
-
-
-def start_generation(spark: SparkSession, companies: DataFrame, specs: list[FeedSpec], root: str, checkpoint: str,
-                     n_intervals: int | None = None, intervals_per_trigger: int = 1,
-                     caught_up=None) -> StreamingQuery:
-    """Generates and lands every due interval of every feed on each trigger.
-
-    The ``rate-micro-batch`` source acts as the clock: its values number the intervals that have
-    come due, and it resumes from the checkpoint after a restart. Each trigger lands every due
-    interval (``0..latest``, below ``n_intervals`` when given) whose metadata is missing, so a
-    replayed trigger or an interval skipped before a restart is caught up and none is produced
-    twice; metadata is written after the data. ``caught_up`` (a ``threading.Event``) is set when
-    a trigger finds nothing left below ``n_intervals``; later triggers then return at once, so the
-    query can be stopped without interrupting a write.
-    """
-    src = (spark.readStream.format("rate-micro-batch").option("rowsPerBatch", intervals_per_trigger)
-           .option("numPartitions", 1).load())
-
-    def each(batch: DataFrame, epoch: int) -> None:
-        if caught_up is not None and caught_up.is_set():
-            return
-        latest = batch.agg(F.max("value")).first()[0]  # one value per due interval in this trigger
-        if latest is None:
-            return
-        last = latest if n_intervals is None else min(latest, n_intervals - 1)
-        only = due_intervals(spark, specs, root, last)
-        if only:
-            backfill(companies, [s for s in specs if s.feed in only], root, 0, only=only)
-        elif caught_up is not None and n_intervals is not None and latest >= n_intervals - 1:
-            caught_up.set()
-
-    return src.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint).trigger(
-        processingTime="0 seconds").start()
-
-
-def run_generation(spark: SparkSession, companies: DataFrame, specs: list[FeedSpec], root: str, checkpoint: str,
-                   n_intervals: int, intervals_per_trigger: int = 1, timeout_seconds: float = 600) -> None:
-    """Runs :func:`start_generation` until intervals ``0..n-1`` of every feed are landed, then stops
-    the query between triggers."""
-    import threading
-    import time
-    done = threading.Event()
-    q = start_generation(spark, companies, specs, root, checkpoint, n_intervals, intervals_per_trigger, done)
-    deadline = time.time() + timeout_seconds
-    try:
-        while not done.wait(0.5):
-            if q.exception() is not None:
-                raise q.exception()
-            if time.time() > deadline:
-                raise TimeoutError("generation stream did not reach the requested interval")
-    finally:
-        q.stop()

@@ -1,11 +1,6 @@
 """Streams restarted from their checkpoints give the batch result, with nothing counted twice."""
 
-import datetime as dt
-
-from fleetlake.operators import generate as G
-from fleetlake.operators.backfill import backfill
 from fleetlake.operators.silver import read_quarantine, read_silver, to_silver
-from fleetlake.sources import landing
 from fleetlake.streaming import jobs
 from tests.rows import company, event, event_path, lines
 
@@ -61,30 +56,3 @@ def test_quality_metrics_restart_counts_once(spark, work):
     jobs.start_quality_metrics(read(), sink, ckpt).awaitTermination()
     got = {r["batch_id"]: (r["row_count"], r["corrupt_count"]) for r in jobs.read_quality_metrics(spark, sink).collect()}
     assert got == {B1: (5, 1), B2: (2, 1)}
-
-
-def test_generation_stream_resumes_and_equals_backfill(spark, work):
-    spec = G.FeedSpec("depot-t", 4, 3, 2.0, dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc), 7)
-    comps = spark.createDataFrame([(f"c{i}", dt.datetime(2023, 12, 31, 23, 0), i) for i in range(4)],
-                                  "company_id string, created_at timestamp, line_id bigint")
-    root, ckpt = f"{work}/landing", f"{work}/ckpt"
-    jobs.run_generation(spark, comps, [spec], root, ckpt, 2)
-    jobs.run_generation(spark, comps, [spec], root, ckpt, 4)
-    meta = landing.read_batch_metadata(spark, root)
-    assert meta.count() == 4 and meta.select("batch_id").distinct().count() == 4
-    ref = backfill(comps, [spec], f"{work}/expected", 4)
-    cols = ["batch_id", "seed", "event_count", "corrupted_count"]
-    assert sorted(map(tuple, meta.select(*cols).collect())) == sorted(map(tuple, ref.select(*cols).collect()))
-
-
-def test_due_intervals_are_the_gaps_in_stored_metadata(spark, work):
-    origin = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
-    specs = [G.FeedSpec("f1", 2, 1, 1.0, origin, 5), G.FeedSpec("f2", 2, 1, 1.0, origin, 9)]
-    assert jobs.due_intervals(spark, specs, work, 3) == {"f1": [0, 1, 2, 3], "f2": [0, 1, 2, 3]}
-    stored = []
-    for feed, k in [("f1", 0), ("f1", 2), ("f2", 0), ("f2", 1), ("f2", 2), ("f2", 3)]:
-        start = specs[0].interval_start(k)
-        stored.append((feed, start.strftime("%Y%m%dT%H%M%SZ"), start, start + dt.timedelta(minutes=15), 0, 0, k,
-                       start, f"{feed}-{k}"))
-    landing.write_batch_metadata(spark.createDataFrame(stored, landing.META_SCHEMA), work)
-    assert jobs.due_intervals(spark, specs, work, 4) == {"f1": [1, 3, 4], "f2": [4]}
