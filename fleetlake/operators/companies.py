@@ -10,7 +10,9 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from fleetlake.contracts import COMPANY
 from fleetlake.operators.validate import with_company_checks
+from fleetlake.session import checkpoint_root
 from fleetlake.sources.bronze import absent_list, parse_companies, settle
+from fleetlake.sources.tables import path_exists
 
 
 def company_bronze(lines: DataFrame) -> DataFrame:
@@ -45,6 +47,8 @@ def eligible_at(companies: DataFrame, cutoff: Column) -> DataFrame:
 def append_companies(incoming: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     """Lines to append: one per new non-empty id plus every line without a usable id.
 
+    Of valid lines whose id is the empty string only the lowest ``line_id`` counts.
+
     Per id a lenient-valid line wins over a corrupt one, then the lowest ``line_id``. Ids already
     in ``stored`` (a table with ``company_id``) are skipped, so a rerun writes nothing.
     ``incoming`` is the output of :func:`company_bronze`.
@@ -58,12 +62,30 @@ def append_companies(incoming: DataFrame, stored: DataFrame | None = None) -> Da
             .select(F.col("k.line_id").alias("line_id"), "company_id", F.col("k.line").alias("line"),
                     F.col("k.is_valid").alias("is_valid")))
     keyless_rows = keyless.select("line_id", "company_id", "line", "is_valid")
+    unnamed = (F.col("company_id") == "") & F.col("is_valid")
+    first_unnamed = keyless_rows.where(unnamed).groupBy("company_id").agg(
+        F.min(F.struct("line_id", "line", "is_valid")).alias("k")).select("k.line_id", "company_id", "k.line", "k.is_valid")
+    keyless_rows = keyless_rows.where(~F.coalesce(unnamed, F.lit(False))).union(first_unnamed)
     if stored is not None:
         kept = kept.join(stored.select("company_id").distinct(), "company_id", "left_anti")
         keyless_rows = keyless_rows.join(stored.select("line_id").distinct(), "line_id", "left_anti")
     return kept.select("line_id", "company_id", "line", "is_valid").unionByName(keyless_rows)
 
 
+def write_companies(bronze: DataFrame, path: str) -> dict:
+    """Appends what :func:`append_companies` lets through to the company lines stored at ``path``.
+
+    Returns how many record lines were written and how many were discarded.
+    """
+    spark = bronze.sparkSession
+    checkpoint_root(spark)
+    held = spark.read.parquet(path).select("company_id", "line_id") if path_exists(spark, path) else None
+    new = append_companies(bronze, held).checkpoint()  # the table is read before it is appended to
+    new.write.mode("append").parquet(path)
+    written = new.count()
+    return {"written": written, "discarded": bronze.where("is_object").count() - written}
+
+
 def company_dimension(bronze: DataFrame) -> DataFrame:
     """Typed company table: the kept line of every id when it is valid, defaults applied."""
     c = first_valid_companies(bronze.where(F.col("company_id") != ""))

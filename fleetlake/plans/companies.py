@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from fleetlake.operators import companies as C
 from fleetlake.operators.quality import quality_profile_companies as _profile
+from fleetlake.session import scratch_dir
 from fleetlake.sources import tables
 
+log = logging.getLogger(__name__)
+
 # Cutoff of the eligibility view when no other is given.
 DEFAULT_CUTOFF = datetime(2024, 1, 1, 12, 0, tzinfo=timezone.utc)
 
@@ -35,13 +39,16 @@ def flag_company_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def company_dimension(spark: SparkSession, folder: str) -> DataFrame:
-    """The typed company table, one row per stored id."""
-    return C.company_dimension(_bronze(spark, folder))
+    """Writes the typed company table, one row per stored id, and returns it."""
+    return tables.stored(C.company_dimension(_bronze(spark, folder)), scratch_dir(spark, "companies"))
 
 
 def append_companies(spark: SparkSession, folder: str) -> DataFrame:
-    """Lines an append of the companies landing to an empty store writes."""
-    return C.append_companies(_bronze(spark, folder))
+    """Appends the companies landing to an empty store and returns the lines written."""
+    path = scratch_dir(spark, "company-lines")
+    counts = C.write_companies(_bronze(spark, folder), path)
+    log.info("company lines written: %(written)d, discarded: %(discarded)d", counts)
+    return spark.read.parquet(path)
 
 
 def company_roster_conflicts(spark: SparkSession, folder: str) -> DataFrame:

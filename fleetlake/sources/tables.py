@@ -19,6 +19,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def stored(rows: DataFrame, path: str) -> DataFrame:
+    """Writes ``rows`` as the Parquet table at ``path``, replacing it, and returns the table."""
+    rows.write.mode("overwrite").parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Spreads an under-split scan over all cores before the expensive per-line parse.
 

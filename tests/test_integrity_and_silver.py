@@ -109,3 +109,11 @@ def test_append_companies(spark):
     assert got == {3: True, 4: False, 5: False}
     first_run = C.append_companies(incoming).select("company_id", "line_id")
     assert C.append_companies(incoming, first_run).count() == 0
+
+
+def test_company_store_counts_and_reruns(spark, work):
+    incoming = C.company_bronze(lines(spark, [company("k"), company("k"), company(""), company(""), "{broken", "", company("m")],
+                                      path="raw/companies/part-002.jsonl"))
+    assert C.write_companies(incoming, f"{work}/companies") == {"written": 3, "discarded": 2}
+    assert C.write_companies(incoming, f"{work}/companies") == {"written": 0, "discarded": 5}
+    assert sorted(r["line_id"] for r in spark.read.parquet(f"{work}/companies").collect()) == [1, 3, 7]
