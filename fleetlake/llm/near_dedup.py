@@ -5,8 +5,8 @@ kept, which gives two values for one pass of hashing. Bands of such values are t
 alike texts meet. Equal sets are one node of the graph from the start.
 
 Texts under a key are not compared pair by pair. Each is compared with one text of the key, and
-where that leaves a key with several components, the smaller component is compared with the whole
-larger one, in blocks. So a large group of copies costs as many comparisons as it has members, and
+where that leaves a key with several components, the smaller ones are compared with the whole largest
+one and with one another, in blocks. So a large group of copies costs as many comparisons as it has members, and
 no link between texts that share a key is lost. A pair at the least similarity shares one of the 36
 keys in all but about 2 of 100,000 cases.
 """
@@ -29,8 +29,8 @@ from fleetlake.session import checkpoint_root
 BANDS = 36
 BAND_PERMUTATIONS = 3  # each gives two values to the band's key
 FIRST_PARTNERS = 4  # different texts that the members of one group are first compared with
-BLOCK_SETS = 512  # members of a group compared in one block
-TASK_SETS = 1_000  # sets that one call of the comparison holds, about
+BLOCK_SETS = 2_048  # members of a group compared in one block
+TASK_SETS = 2_000  # sets that one call of the comparison holds, about
 CACHED_WORDS = 1 << 19
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -104,13 +104,17 @@ def signature(words: int) -> Column:
 
 
 def set_bytes(words: int) -> Column:
-    """A column function from text to its shingle hashes."""
+    """A column function from text to its whole shingle set, as 32-bit hashes.
+
+    Half the size of the hashes that signatures use. Of a thousand shingles two share a hash in one text
+    of ten thousand, which changes a similarity by a thousandth.
+    """
     ship_package()
 
     @F.pandas_udf("binary")
     def listed(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in texts:
-            yield batch.map(lambda text: shingles(text, words).tobytes())
+            yield batch.map(lambda text: np.unique(shingles(text, words) >> np.uint64(32)).astype(np.uint32).tobytes())
 
     return listed
 
@@ -140,7 +144,7 @@ def confirmed(asked: DataFrame, members: DataFrame, sets: DataFrame, percent: in
         "task", F.pmod(F.xxhash64("group", "block"), F.lit(tasks)))
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        own, links = [np.frombuffer(b, dtype=np.uint64) for b in rows["shingles"]], []
+        own, links = [np.frombuffer(b, dtype=np.uint32) for b in rows["shingles"]], []
         ids, question = rows["set_id"].to_numpy(), rows["asked"].to_numpy()
         for at in rows.groupby(["group", "block"]).indices.values():
             for q in at[question[at]]:
@@ -182,18 +186,17 @@ def _grouped(docs: DataFrame, words: int, percent: int) -> DataFrame:
     links = confirmed(partners, pairs, sets, percent).checkpoint()
     found = components(links)
 
-    # Keys that still hold several components: the smaller one is compared with the whole larger one.
+    # Keys that still hold several components: all but the largest are compared with it and with one another.
     member = wanted.select("set_id").join(found.withColumnRenamed("node", "set_id"), "set_id", "left").select(
         "set_id", F.coalesce("component", "set_id").alias("component")).checkpoint()
     sized = member.groupBy("component").agg(F.count("*").alias("size"))
     present = shared.select("key", "set_id").join(member, "set_id").select("key", "component").distinct().join(
-        sized, "component").select("key", F.struct("size", "component").alias("c"))
-    apart = present.alias("x").join(present.alias("y"), "key").where("x.c < y.c").select(
-        F.col("x.c.component").alias("component"), F.col("y.c.component").alias("group")).distinct()
-    apart = apart.checkpoint()
-    asked = apart.join(member, "component").select("group", "set_id")
-    larger = apart.select("group").distinct().join(member.withColumnRenamed("component", "group"), "group")
-    links = links.union(confirmed(asked, larger, sets, percent))
+        sized, "component").select("key", F.struct("size", "component").alias("c")).checkpoint()
+    largest = present.groupBy("key").agg(F.max("c").alias("most"), F.count("*").alias("n")).where("n > 1")
+    apart = present.join(largest, "key").where("c <> most").select("c.component", F.col("most.component").alias("group")).distinct()
+    asked = apart.join(member, "component").select("group", "set_id").distinct().checkpoint()
+    larger = asked.select("group").distinct().join(member.withColumnRenamed("component", "group"), "group")
+    links = links.union(confirmed(asked, larger.select("group", "set_id").union(asked), sets, percent))
 
     found = components(links)
     least = found.join(nodes.select(F.col("set_id").alias("node"), "least_id"), "node")
