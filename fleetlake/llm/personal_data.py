@@ -177,9 +177,10 @@ def redact(text: str | None, found: list[Span]) -> str | None:
 
 def train(docs: DataFrame, texts: int = TRAINING_TEXTS) -> Detector:
     """Fits the detector on a bounded sample of texts that hold digits or an @, chosen by a hash of the id."""
-    chosen = (docs.select("doc_id", "text").where(F.col("text").rlike("@|[0-9][0-9 ().-]{5}"))
-              .orderBy(F.xxhash64("doc_id"), "doc_id", "text").limit(texts))
-    return fit([r["text"] for r in chosen.select("text").collect()])
+    row = F.xxhash64("doc_id", "text").alias("row")
+    held = docs.select("text", row).where(F.col("text").rlike("@|[0-9][0-9 ().-]{5}"))
+    chosen = held.select("row").distinct().orderBy("row").limit(texts)  # texts are fetched for these only
+    return fit([r["text"] for r in held.join(F.broadcast(chosen), "row").orderBy("row").select("text").collect()])
 
 
 SPANS = "array<struct<start:int,end:int,kind:string>>"
