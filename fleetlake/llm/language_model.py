@@ -27,13 +27,13 @@ from fleetlake.llm.workers import ship_package
 from fleetlake.session import checkpoint_root
 
 SENT_WORDS = 1 << 16  # most frequent words, whose counts every task gets
-OWN_CLASSES = 203  # of them, the ones that are classes of their own
-FORM_CLASSES = 53  # classes of all other words
+OWN_CLASSES = 81  # of them, the ones that are classes of their own
+FORM_CLASSES = 47  # classes of all other words
 CLASSES = OWN_CLASSES + FORM_CLASSES
 SMOOTHING = 0.1
 END = b""  # closes every text; no word is empty
 STATE, EMBEDDING = 32, 16
-STREAMS, WINDOW = 48, 20  # texts trained side by side, and words that errors are carried back over
+STREAMS, WINDOW = 96, 20  # texts trained side by side, and words that errors are carried back over
 ROUNDS, SHARE = 2, 8  # each round trains on another one in SHARE of the training texts
 RATE = 0.01
 TOGETHER = 1024  # texts scored side by side
@@ -121,9 +121,13 @@ def start(mass: np.ndarray) -> dict[str, np.ndarray]:
 def _step(net: dict[str, np.ndarray], x: np.ndarray, h: np.ndarray) -> tuple[np.ndarray, ...]:
     """One step of the gated unit. ``x``: the input's part of the gates."""
     r = h @ net["back"]
-    gates = 1 / (1 + np.exp(-(x[:, :2 * STATE] + r[:, :2 * STATE])))
-    keep, reset = gates[:, :STATE], gates[:, STATE:]
-    new = np.tanh(x[:, 2 * STATE:] + reset * r[:, 2 * STATE:])
+    gates = r[:, :2 * STATE] + x[:, :2 * STATE]
+    np.exp(np.negative(gates, out=gates), out=gates)
+    gates += 1
+    np.reciprocal(gates, out=gates)
+    keep, reset, new = gates[:, :STATE], gates[:, STATE:], r[:, 2 * STATE:] * gates[:, STATE:]
+    new += x[:, 2 * STATE:]
+    np.tanh(new, out=new)
     return new + keep * (h - new), keep, reset, new, r[:, 2 * STATE:]
 
 
@@ -140,13 +144,14 @@ def window_slopes(net: dict[str, np.ndarray], seen: np.ndarray, next_: np.ndarra
         h, *parts = _step(net, x[t], before)
         tape.append((before, h, *parts))
     states = np.stack([s[1] for s in tape])
-    logits = states @ net["out"] + net["bias"]
-    p = np.exp(logits - logits.max(axis=2, keepdims=True))
-    p /= p.sum(axis=2, keepdims=True)
+    p = states @ net["out"]
+    p += net["bias"] - net["bias"].max()  # keeps exp() in range
+    np.exp(p, out=p)
     at, total = (*np.indices(next_.shape), next_), next_.size
-    loss = -float(np.log(p[at] + 1e-30).mean())
-    p[at] -= 1
-    p /= total
+    sums = p.sum(axis=2)
+    loss = -float(np.log(p[at] / sums).mean())
+    p /= (sums * total)[:, :, None]
+    p[at] -= p.dtype.type(1 / total)
     slopes = {"out": np.tensordot(states, p, ([0, 1], [0, 1])), "bias": p.sum(axis=(0, 1)), "back": np.zeros_like(net["back"])}
     above, dx, dh = p @ net["out"].T, np.zeros_like(x), np.zeros_like(h)
     for t in reversed(range(len(seen))):
@@ -194,20 +199,23 @@ def class_scores(net: dict[str, np.ndarray], texts: list[np.ndarray]) -> np.ndar
     """The log10 probability of each text's sequence of classes; the state runs through the whole text."""
     order = sorted(range(len(texts)), key=lambda k: -len(texts[k]))
     out, inputs = np.zeros(len(texts)), net["embed"] @ net["into"] + net["gates"]
+    # The bias is one more row, read by a state that is always 1, and shifted so that exp() stays in range.
+    output = np.vstack([net["out"], net["bias"] - net["bias"].max()]).astype(np.float32)
     for first in range(0, len(order), TOGETHER):
         own = order[first:first + TOGETHER]
         lengths = np.array([len(texts[k]) for k in own])
         joined, starts = np.concatenate([texts[k] for k in own]), np.cumsum(lengths) - lengths
-        h, seen, sums = np.zeros((len(own), STATE), np.float32), np.zeros(len(own), np.int64), np.zeros(len(own))
-        active = len(own)
+        h, seen, sums = np.zeros((len(own), STATE + 1), np.float32), np.zeros(len(own), np.int64), np.zeros(len(own))
+        h[:, STATE], active, rows = 1, len(own), np.arange(len(own))
+        held = np.empty((len(own), CLASSES), np.float32)
         for t in range(lengths[0]):
             while lengths[active - 1] <= t:
                 active -= 1
-            h = _step(net, inputs[seen[:active]], h[:active])[0]
+            h[:active, :STATE] = _step(net, inputs[seen[:active]], h[:active, :STATE])[0]
             seen = joined[starts[:active] + t]
-            logits = h @ net["out"] + net["bias"]
-            top = logits.max(axis=1)
-            sums[:active] += logits[np.arange(active), seen] - top - np.log(np.exp(logits - top[:, None]).sum(axis=1))
+            logits = np.matmul(h[:active], output, out=held[:active])
+            sums[:active] += logits[rows[:active], seen]
+            sums[:active] -= np.log(np.exp(logits, out=logits).sum(axis=1))
         out[own] = sums / np.log(10)
     return out
 
