@@ -34,7 +34,7 @@ SMOOTHING = 0.1
 END = b""  # closes every text; no word is empty
 STATE, EMBEDDING = 32, 16
 STREAMS, WINDOW = 96, 20  # texts trained side by side, and words that errors are carried back over
-ROUNDS, SHARE = 2, 8  # each round trains on another one in SHARE of the training texts
+ROUNDS = 8  # each trains on another part of the training texts, and together they cover all
 RATE = 0.01
 TOGETHER = 1024  # texts scored side by side
 CACHED_WORDS = 1 << 19
@@ -143,30 +143,31 @@ def window_slopes(net: dict[str, np.ndarray], seen: np.ndarray, next_: np.ndarra
         before = h * fresh[t][:, None]
         h, *parts = _step(net, x[t], before)
         tape.append((before, h, *parts))
-    states = np.stack([s[1] for s in tape])
-    p = states @ net["out"]
-    p += net["bias"] - net["bias"].max()  # keeps exp() in range
+    states = np.ones((next_.size, STATE + 1), h.dtype)  # the last column reads the bias
+    states[:, :STATE] = np.concatenate([s[1] for s in tape])
+    p = states @ np.vstack([net["out"], net["bias"] - net["bias"].max()])  # keeps exp() in range
     np.exp(p, out=p)
-    at, total = (*np.indices(next_.shape), next_), next_.size
-    sums = p.sum(axis=2)
+    at, total = (np.arange(next_.size), next_.ravel()), next_.size
+    sums = p @ np.ones(CLASSES, p.dtype)
     loss = -float(np.log(p[at] / sums).mean())
-    p /= (sums * total)[:, :, None]
-    p[at] -= p.dtype.type(1 / total)
-    slopes = {"out": np.tensordot(states, p, ([0, 1], [0, 1])), "bias": p.sum(axis=(0, 1)), "back": np.zeros_like(net["back"])}
-    above, dx, dh = p @ net["out"].T, np.zeros_like(x), np.zeros_like(h)
+    p[at] -= sums
+    share = (1 / (sums * total))[:, None]  # scales the narrow factors of the products instead of p
+    out = (states * share).T @ p
+    above = ((p @ net["out"].T) * share).reshape(*next_.shape, STATE)
+    dx, d_back, dh = np.empty_like(x), np.empty_like(x), np.zeros_like(h)
     for t in reversed(range(len(seen))):
         before, _, keep, reset, new, r = tape[t]
         dh = dh + above[t]
         d_new = dh * (1 - keep) * (1 - new * new)
-        d_keep = dh * (before - new) * keep * (1 - keep)
-        d_reset = d_new * r * reset * (1 - reset)
-        dx[t] = np.concatenate([d_keep, d_reset, d_new], axis=1)
-        d_back = np.concatenate([d_keep, d_reset, d_new * reset], axis=1)
-        slopes["back"] += before.T @ d_back
-        dh = (dh * keep + d_back @ net["back"].T) * fresh[t][:, None]
-    slopes["gates"] = dx.sum(axis=(0, 1))
-    slopes["into"] = np.tensordot(inputs, dx, ([0, 1], [0, 1]))
-    slopes["embed"] = np.zeros_like(net["embed"])
+        dx[t, :, :STATE] = dh * (before - new) * keep * (1 - keep)
+        dx[t, :, STATE:2 * STATE] = d_new * r * reset * (1 - reset)
+        dx[t, :, 2 * STATE:] = d_new
+        d_back[t, :, :2 * STATE] = dx[t, :, :2 * STATE]
+        d_back[t, :, 2 * STATE:] = d_new * reset
+        dh = (dh * keep + d_back[t] @ net["back"].T) * fresh[t][:, None]
+    flat = lambda a: a.reshape(total, -1)
+    slopes = {"out": out[:STATE], "bias": out[STATE], "back": np.concatenate([s[0] for s in tape]).T @ flat(d_back),
+              "gates": flat(dx).sum(axis=0), "into": flat(inputs).T @ flat(dx), "embed": np.zeros_like(net["embed"])}
     np.add.at(slopes["embed"], seen, dx @ net["into"].T)
     return slopes, h, loss
 
@@ -178,10 +179,8 @@ def train_part(net: dict[str, np.ndarray], texts: list[np.ndarray]) -> dict[str,
     before = np.concatenate([np.concatenate([[end], t[:-1]]) for t in texts])
     fresh = np.ones(len(joined), np.float32)
     fresh[np.cumsum([0, *map(len, texts[:-1])])] = 0
-    steps = len(joined) // STREAMS
-    if not steps:
-        return net
-    cut = lambda a: a[:steps * STREAMS].reshape(STREAMS, steps).T
+    steps = -(-len(joined) // STREAMS)
+    cut = lambda a: np.resize(a, (STREAMS, steps)).T  # the last stream is filled up from the first words
     seen, next_, fresh = cut(before), cut(joined), cut(fresh)
     h = np.zeros((STREAMS, STATE), np.float32)
     mean, square = ({k: np.zeros_like(v) for k, v in net.items()} for _ in range(2))
@@ -250,7 +249,7 @@ def scores(docs: DataFrame, held_out: Column) -> DataFrame:
                     flat = np.concatenate([after[k].ravel() for k in sorted(after)]).astype(float)
                     yield pd.DataFrame({"at": np.arange(len(flat)), "value": flat * size, "size": size})
 
-        part = learned.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(SHARE)) == turn)
+        part = learned.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(ROUNDS)) == turn)
         means = part.select("text").mapInPandas(train, "at int, value double, size bigint").groupBy("at").agg(
             (F.sum("value") / F.sum("size")).alias("value")).orderBy("at").collect()  # one row a weight
         if means:

@@ -90,6 +90,13 @@ def test_likelihood_beats_word_frequencies_on_held_out_texts(tables):
     assert rows.score.sum() > rows.base_score.sum() and (rows.n_known <= rows.n_tokens).all()
 
 
+@pytest.mark.parametrize("doc_id", [1, 2, 3])
+def test_every_training_text_is_learned_from(spark, doc_id):
+    docs = spark.createDataFrame([(doc_id, "one two three four five six " * 10_000)], "doc_id long, text string")
+    row = language_model.scores(docs, F.lit(False)).first()
+    assert row.score > 0.7 * row.base_score  # the next word always follows from the last one
+
+
 def test_odd_rows_are_scored(spark):
     docs = spark.createDataFrame([(1, None, 1), (2, "", 1), (None, "a b", 1), (3, "a a a", 1), (3, "a a a", 1)], "doc_id long, text string, n long")
     rows = language_model.scores(docs, F.lit(False)).toPandas()
