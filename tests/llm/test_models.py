@@ -97,6 +97,12 @@ def test_every_training_text_is_learned_from(spark, doc_id):
     assert row.score > 0.7 * row.base_score  # the next word always follows from the last one
 
 
+def test_words_of_middling_frequency_are_told_apart_in_context(spark):
+    cycle = " ".join(f"n{k}th" for k in range(150))  # all with the same last letters
+    row = language_model.scores(spark.createDataFrame([(1, f"{cycle} " * 4_000)], "doc_id long, text string"), F.lit(False)).first()
+    assert row.score > 0.1 * row.base_score
+
+
 def test_odd_rows_are_scored(spark):
     docs = spark.createDataFrame([(1, None, 1), (2, "", 1), (None, "a b", 1), (3, "a a a", 1), (3, "a a a", 1)], "doc_id long, text string, n long")
     rows = language_model.scores(docs, F.lit(False)).toPandas()
