@@ -30,10 +30,12 @@ DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 ADDRESS = re.compile(r"(?<![0-9])[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
 DIGIT_GROUPS = re.compile(r"[0-9](?:[ -]?[0-9])+")
 DIALLED = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-NUMBERS = re.compile(r"[+(]?[0-9][0-9 ().,/-]{5,}[0-9]")  # candidates: any longer run of digits and separators
+NUMBERS = re.compile(r"[+(]?[0-9][0-9 ().,/-]{5,}[0-9]")  # any longer run of digits and separators
+GROUP = re.compile(r"[+(]?([0-9]+)")
 AT_SIGNS = re.compile(r"[\w.%+-]{1,64} ?(?:@|\(at\)|\[at\]) ?[\w-]{1,63}(?: ?(?:\.|\(dot\)|\[dot\]) ?[\w-]{1,63}){1,8}")
 HINTS = re.compile(r"(?i)(tel|phone|fon|móvil|call|fax)|(card|visa|karte|carte|tarjeta|iban)|(mail|contact)|(\bip\b|host|server)")
-DATE = re.compile(r"[0-9]{4}([-./])[0-9]{1,2}\1[0-9]{1,2}|[0-9]{1,2}([-./])[0-9]{1,2}\2[0-9]{4}")
+DATE = re.compile(r"(?<![0-9])(?<![0-9][-./])(?:(?:19|20)[0-9]{2}([-./])[01]?[0-9]\1[0-3]?[0-9]|"
+                  r"[0-3]?[0-9]([-./])[0-3]?[0-9]\2(?:19|20)[0-9]{2})(?![-./]?[0-9])")
 AROUND = 24  # characters looked at before a candidate
 PRECISION = 0.98
 TRAINING_TEXTS = 4_000  # at most
@@ -80,11 +82,17 @@ def candidates(text: str) -> list[Span]:
     if "@" in text or "(at)" in text or "[at]" in text:
         found += [(*m.span(), EMAIL) for m in AT_SIGNS.finditer(text)]
     for m in NUMBERS.finditer(text):
-        if DATE.fullmatch(m[0]):
-            continue
-        digits, groups = sum(c.isdigit() for c in m[0]), len(re.findall(r"[0-9]+", m[0]))
-        found += [(*m.span(), kind) for kind, fits in (
-            (IP, groups == 4 and digits <= 12), (CARD, 13 <= digits <= 19), (PHONE, 7 <= digits <= 15)) if fits]
+        dates = [d.span() for d in DATE.finditer(text, *m.span())]
+        groups = [(*g.span(), len(g[1])) for g in GROUP.finditer(text, *m.span())
+                  if not any(a <= g.start(1) < b for a, b in dates)]
+        for first, (start, _, _) in enumerate(groups):  # numbers may stand side by side, so every part of a run counts
+            digits = 0
+            for n, (_, end, size) in enumerate(groups[first:], 1):
+                digits += size
+                if digits > 19 or any(start < d < end for d, _ in dates):
+                    break
+                found += [(start, end, kind) for kind, fits in (
+                    (IP, n == 4 and digits <= 12), (CARD, digits >= 13), (PHONE, 7 <= digits <= 15)) if fits]
     return found
 
 
@@ -105,14 +113,16 @@ def features(text: str, span: Span) -> list[float]:
 
 
 def rewritten(text: str, span: Span) -> list[tuple[str, Span]]:
-    """A fixed-format span written in other ways, in its place in the text around it."""
+    """A fixed-format span written in other ways and next to another one, in its place in the text around it."""
     start, end, kind = span
     own = text[start:end]
     ways = {EMAIL: [own.replace("@", " (at) "), own.replace("@", " @ ")],
             PHONE: [own[1:], own.replace(" ", "."), own[own.find(" ") + 1:]],
             CARD: [".".join(re.findall("[0-9]{1,4}", own))], IP: []}[kind]
     before, after = text[max(0, start - AROUND):start], text[end:end + 1]
-    return [(before + way + after, (len(before), len(before) + len(way), kind)) for way in ways]
+    pair, second = f"{before}{own} {own}{after}", len(before) + len(own) + 1
+    return [(before + way + after, (len(before), len(before) + len(way), kind)) for way in ways] + [
+        (pair, (at, at + len(own), kind)) for at in (len(before), second)]
 
 
 class Detector(NamedTuple):
@@ -156,7 +166,8 @@ def spans(detector: Detector, text: str | None) -> tuple[list[Span], list[Span]]
     if more:
         p = boosting.predict(detector.trees, np.array([features(text, s) for s in more], dtype=float))
         chosen: list[Span] = []
-        for i in np.argsort(-p, kind="stable"):  # of overlapping candidates the likeliest stays
+        # Of overlapping candidates the likeliest stays, and of about equally likely ones the longest.
+        for i in sorted(range(len(more)), key=lambda i: (-round(float(p[i]), 1), more[i][0] - more[i][1], -p[i])):
             if p[i] >= detector.threshold and not overlaps(more[i], chosen):
                 chosen.append(more[i])
         more = chosen

@@ -45,6 +45,15 @@ def test_personal_data_formats():
     assert personal_data.spans(detector, None) == ([], []) and personal_data.redact(None, []) is None
 
 
+def test_numbers_side_by_side_are_all_found():
+    # Made-up numbers.
+    detector = personal_data.fit([f"Paid with 4111 1111 1111 1111 or 4465758382889437 and {k} more, call +1 (663) 555-{k} at 10.0.{k % 99}.7, "
+                                  f"order 44657583828894{k % 90 + 10}, key bc{k}5302762f37{k}901." for k in range(1000, 1200)])
+    for text, wanted in (("on 4465758382889437 4845168114407329 to", ["4465758382889437", "4845168114407329"]),
+                         ("by +1 (826) 555-4081 190.137.223.204 du", ["+1 (826) 555-4081", "190.137.223.204"])):
+        assert [text[a:b] for a, b, _ in personal_data.spans(detector, text)[1]] == wanted
+
+
 def test_main_text_leaves_out_what_surrounds_it(tables):
     model = main_text.train(tables["pages"])
     page = ('<body><div id="header">Site name</div><div class="cookie-banner">We use cookies.</div><article><h1>A title</h1>'
