@@ -3,8 +3,9 @@
 Spans in the four fixed formats are always kept. Besides, generous generators propose spans that look
 like an address or number written another way; boosted trees judge them by their format and by what
 stands around them. The trees learn from spans in the fixed formats, as they stand and rewritten in
-other ways, against all other candidates; the threshold is the lowest one that keeps the asked-for
-precision on candidates left out of the fit.
+other ways, against what is surely harmless: failed check digits, amounts, version numbers, parts of
+words. Other candidates may be real, so they are judged but not learned from. The threshold is the
+lowest one that keeps the asked-for precision on candidates left out of the fit.
 """
 
 from __future__ import annotations
@@ -36,6 +37,8 @@ AT_SIGNS = re.compile(r"[\w.%+-]{1,64} ?(?:@|\(at\)|\[at\]) ?[\w-]{1,63}(?: ?(?:
 HINTS = re.compile(r"(?i)(tel|phone|fon|móvil|call|fax)|(card|visa|karte|carte|tarjeta|iban)|(mail|contact)|(\bip\b|host|server)")
 DATE = re.compile(r"(?<![0-9])(?<![0-9][-./])(?:(?:19|20)[0-9]{2}([-./])[01]?[0-9]\1[0-3]?[0-9]|"
                   r"[0-3]?[0-9]([-./])[0-3]?[0-9]\2(?:19|20)[0-9]{2})(?![-./]?[0-9])")
+AMOUNT = re.compile(r"[0-9]{1,3}(?:,[0-9]{3})+(?:\.[0-9]+)?|[0-9]{1,3}(?:\.[0-9]{3})+,[0-9]+")
+VERSION = re.compile(r"(?i)\b(?:v|version|release)[ .]?\Z")
 AROUND = 24  # characters looked at before a candidate
 PRECISION = 0.98
 TRAINING_TEXTS = 4_000  # at most
@@ -112,6 +115,40 @@ def features(text: str, span: Span) -> list[float]:
             hint[-1] if hint else 0]
 
 
+def harmless(text: str, span: Span) -> bool:
+    """Whether a candidate is surely no personal data of its kind."""
+    start, end, kind = span
+    own, beside = text[start:end], text[max(0, start - 1):start] + text[end:end + 1]
+    if kind == EMAIL:
+        return own[-1].isdigit()  # no domain ends so
+    if AMOUNT.fullmatch(own) or any(c in "$€£_" or c.isascii() and c.isalpha() for c in beside):
+        return True
+    if kind == CARD:
+        return not luhn("".join(re.findall("[0-9]+", own)))
+    return kind == IP and (own.count(".") != 3 or max(map(int, re.findall("[0-9]+", own))) > 255
+                           or bool(VERSION.search(text[max(0, start - AROUND):start])))
+
+
+def spoiled(text: str, span: Span) -> list[tuple[str, Span]]:
+    """Harmless look-alikes of a fixed-format span, and their parts, in its place in the text around it."""
+    start, end, kind = span
+    own, before, after = text[start:end], text[max(0, start - AROUND):start], text[end:end + 1]
+    digits = "".join(re.findall("[0-9]+", own))
+    if kind == EMAIL:
+        way = own[:own.find("@")] + " @ 5.30"
+    elif kind == IP:
+        way = own[:own.rfind(".")] + ".999"
+    elif kind == PHONE:
+        way = f"{int(digits):,}"
+    else:
+        way = own[:-1] + str((int(own[-1]) + 1) % 10)
+    found, first, last = before + way + after, len(before), len(before) + len(way)
+    cases = [(found, s) for s in candidates(found) if first <= s[0] and s[1] <= last]
+    if kind == PHONE:  # with the next number it is too long
+        cases.append((f"{before}{own} 190{after}", (first, first + len(own) + 4, kind)))
+    return cases
+
+
 def rewritten(text: str, span: Span) -> list[tuple[str, Span]]:
     """A fixed-format span written in other ways and next to another one, in its place in the text around it."""
     start, end, kind = span
@@ -143,7 +180,8 @@ def fit(texts: list[str], precision: float = PRECISION) -> Detector:
         known = fixed_spans(text)
         cases = [(features(text, s), 1) for s in known]
         cases += [(features(t, s), 1) for k in known for t, s in rewritten(text, k)]
-        cases += [(features(text, s), 0) for s in candidates(text) if not overlaps(s, known)]
+        cases += [(features(t, s), 0) for k in known for t, s in spoiled(text, k)]
+        cases += [(features(text, s), 0) for s in candidates(text) if not overlaps(s, known) and harmless(text, s)]
         rows += [x for x, _ in cases]
         labels += [y for _, y in cases]
     x, y = np.array(rows, dtype=float).reshape(len(rows), -1), np.array(labels)

@@ -54,6 +54,16 @@ def test_numbers_side_by_side_are_all_found():
         assert [text[a:b] for a, b, _ in personal_data.spans(detector, text)[1]] == wanted
 
 
+def test_personal_data_written_in_other_ways_is_found_where_it_is_common():
+    # Made-up addresses and numbers; most of the cases stand in no fixed format.
+    texts = [f"Write to {'ann.lee' if k % 2 else k}@mail.example.com or +1 (663) 555-{k}"
+             + f", or else to bo.{k} (at) mail.example.com or (664) 555-{k}" * 5
+             + f". Paid 1,{k % 900 + 100},000.50 with 4111 1111 1111 1111." for k in range(1000, 1300)]
+    detector = personal_data.fit(texts)
+    text = "Ask jo.doe (at) post.example.org or (212) 555-0188, it costs 2,345,678.90, order 4111 1111 1111 1112, on 2024-05-17 10:30."
+    assert [text[a:b] for a, b, _ in personal_data.spans(detector, text)[1]] == ["jo.doe (at) post.example.org", "(212) 555-0188"]
+
+
 def test_main_text_leaves_out_what_surrounds_it(tables):
     model = main_text.train(tables["pages"])
     page = ('<body><div id="header">Site name</div><div class="cookie-banner">We use cookies.</div><article><h1>A title</h1>'
