@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from fleetlake.llm import (bpe, exact_dedup, fingerprints, language_model, main_text, near_dedup, packing, personal_data,
-                           quality, toxicity)
+from fleetlake.llm import (bpe, centroids, exact_dedup, fingerprints, language_model, main_text, merkle, near_dedup,
+                           nearest, packing, personal_data, quality, toxicity)
 from fleetlake.llm.labelled import held_out
+from fleetlake.llm.text import ascii_lower, crc32_of
 from fleetlake.sources.tables import read_table
 
 
@@ -92,3 +93,23 @@ def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     """The probability of every document under the language model and under word frequencies."""
     docs = read_table(spark, folder, "documents")
     return language_model.scores(docs, held_out(F.col("doc_id"), 10, 0))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of every vector after five rounds with 40 centroids, and how tight the clusters are."""
+    found = centroids.clusters(read_table(spark, folder, "embeddings"))
+    components = F.array_join(F.col("centroid").cast("array<string>"), ",")
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia",
+                        F.sha2(components.cast("binary"), 256).alias("centroid_sha256"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """For every fiftieth vector, the five others with the greatest inner product with it."""
+    return nearest.top_products(read_table(spark, folder, "embeddings"))
+
+
+def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests and proofs of every document, checked against texts a third of which have lost their capitals."""
+    text = F.col("text")
+    found = F.when(crc32_of(F.col("doc_id")) % 3 == 0, ascii_lower(text)).otherwise(text)
+    return merkle.manifest(read_table(spark, folder, "documents"), found)
