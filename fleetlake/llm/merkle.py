@@ -22,6 +22,7 @@ from fleetlake.operators.ranking import global_row_number
 from fleetlake.session import checkpoint_root
 
 RUN = 8  # digests joined into one
+SALTS = 64  # parts that a tree's rows are dealt to when they look up its size
 LEVELS = 4  # that a superblock reduces: it holds 4,096 digests
 FIELDS = "doc_id", "source", "lang", "n_chars", "text"
 STEPS = "array<struct<before:string,after:string>>"
@@ -121,7 +122,10 @@ def _numbered(rows: DataFrame, *order: Column) -> DataFrame:
     """``rows`` with the ``size`` of their ``tree`` and their ``position`` in it, from 0."""
     rows = global_row_number(rows, [F.col("tree"), *order], "position")
     trees = rows.groupBy("tree").agg(F.count("*").alias("size"), F.min("position").alias("first"))
-    return rows.join(trees, "tree").withColumn("position", F.col("position") - F.col("first")).drop("first")
+    # Salted, as most rows may belong to one tree.
+    trees = trees.withColumn("salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SALTS - 1).cast("long"))))
+    rows = rows.withColumn("salt", F.pmod("position", F.lit(SALTS))).join(trees, ["tree", "salt"])
+    return rows.withColumn("position", F.col("position") - F.col("first")).drop("first", "salt")
 
 
 def manifest(docs: DataFrame, found: Column, levels: int = LEVELS) -> DataFrame:
