@@ -12,20 +12,23 @@ duplicate window.
 
 from __future__ import annotations
 
+from collections import Counter
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from fleetlake.contracts import EVENT
 from fleetlake.functions import jsonfields as J
 from fleetlake.functions.arrays import string_set
-from fleetlake.functions.jsonfields import blank
-from fleetlake.functions.timefmt import batch_id_instant, utc_date, utc_hour
+from fleetlake.functions.timefmt import MICROS_PER_HOUR, batch_id_instant, floor_div, utc_date, utc_hour
 from fleetlake.operators.companies import company_bronze, first_valid_companies
 from fleetlake.operators.integrity import (DEFAULT_WIDTH_SECONDS, boundary_reason, company_reasons,
                                            integrity_flags, join_companies, with_interval)
 from fleetlake.operators.validate import parsed_time_col, with_event_checks
 from fleetlake.session import checkpoint_root
 from fleetlake.sources.bronze import batch_id_of_path, kind_col, parse_events, settle
-from fleetlake.sources.tables import path_exists
+from fleetlake.sources.redo import Hour, finish_interrupted, replace_hours
+from fleetlake.sources.tables import path_exists, stored
 
 SILVER_COLUMNS = ("event_id", "driver_id", "company_id", "truck_id", "event_type", "timestamp", "feed",
                   "batch_id", "date", "hour")
@@ -99,57 +102,210 @@ def to_quarantine(lines: DataFrame, company_lines: DataFrame,
     return quarantine_rows(classify(assess_events(lines, company_lines, width_seconds)))
 
 
+# ---------------------------------------------------------------- stored tables
+
+EVENT_SCHEMA = ("event_id string, driver_id string, company_id string, truck_id string, event_type string, "
+                "timestamp timestamp, feed string, batch_id string")
+EVENT_COLUMNS = SILVER_COLUMNS[:-2]
+STORED_SCHEMA = f"{EVENT_SCHEMA}, line_id bigint, path string, line string, reasons array<string>, date date, hour int"
+CHANGE_COLUMNS = ("change", *SILVER_COLUMNS, "line_id", "replaced_event_id")
+CHANGE_SCHEMA = f"change string, {EVENT_SCHEMA}, date date, hour int, line_id bigint, replaced_event_id string"
+
+
 def batch_hour(path: Column) -> list[Column]:
     """UTC ``date`` and ``hour`` of the batch that a line's path names; null without a batch."""
     start = batch_id_instant(batch_id_of_path(path))
     return [utc_date(start).alias("date"), utc_hour(start).alias("hour")]
 
 
-def _same_hour(a: str, b: str) -> Column:
-    return F.expr(f"{a}.date <=> {b}.date AND {a}.hour <=> {b}.hour")
+def batch_hours(lines: DataFrame, width_seconds: int) -> list[Hour]:
+    """Date and hour of every hour that the batches of ``lines`` touch. A batch may run over the end of its first hour.
+
+    The list is no longer than the calendar.
+    """
+    start = F.unix_micros(batch_id_instant(batch_id_of_path(F.col("path"))))
+    batches = lines.select(start.alias("start")).distinct()
+    last = F.col("start") + F.lit(width_seconds * 1_000_000 - 1)
+    touched = batches.select(F.explode_outer(F.sequence(floor_div(F.col("start"), MICROS_PER_HOUR),
+                                                        floor_div(last, MICROS_PER_HOUR))).alias("n"))
+    instant = F.timestamp_micros(F.col("n") * MICROS_PER_HOUR)
+    return [tuple(r) for r in touched.distinct().select(utc_date(instant), utc_hour(instant)).collect()]
+
+
+def _stored(spark: SparkSession, path: str) -> DataFrame:
+    """A stored table; empty before the first write."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], STORED_SCHEMA)
+    return spark.read.schema(STORED_SCHEMA).parquet(path).where("line_id IS NOT NULL")
+
+
+def _held(spark: SparkSession, path: str, hours: list[Hour]) -> DataFrame:
+    """The stored rows of some hours; only the folders of their dates are read."""
+    own = _stored(spark, path).where(F.col("date").isin({date for date, _ in hours if date}) | F.col("date").isNull())
+    touched = F.broadcast(spark.createDataFrame(hours, "date date, hour int"))
+    same = F.expr("held.date <=> touched.date AND held.hour <=> touched.hour")
+    return own.alias("held").join(touched.alias("touched"), same, "left_semi")
+
+
+def merge(new: DataFrame, lines: DataFrame, silver_path: str, quarantine_path: str, width_seconds: int,
+          keep_duplicates: bool = True, changes_path: str | None = None) -> Counter:
+    """Brings both tables up to date with ``new`` lines and their verdicts, as :func:`event_verdicts` gives them.
+
+    Stored rows keep the verdict they got. Only duplicates are settled anew, in the hours that the batches
+    of ``lines`` touch. A stored row under a path and line id of ``lines`` gives way. Returns the number of rows
+    by ``target`` (``silver``, ``quarantine``, ``dropped`` or ``changes``) and ``note`` (``held``, or the
+    verdict of a new line; for changes their kind).
+    """
+    spark = new.sparkSession
+    hours = batch_hours(lines, width_seconds)
+    again = lines.select("path", "line_id").distinct().withColumn("_again", F.lit(True))
+    pool = new.select(*EVENT_COLUMNS, *LINE_COLUMNS, "reasons", F.lit(False).alias("_silver"),
+                      F.when(F.size("reasons") == 0, "accepted").otherwise("rejected").alias("note"),
+                      F.lit(None).cast("boolean").alias("_again"))
+    for path, silver in ((silver_path, True), (quarantine_path, False)):
+        if path_exists(spark, path):
+            held = _held(spark, path, hours).join(again, ["path", "line_id"], "left")
+            open_again = F.array_except(F.coalesce("reasons", F.array().cast("array<string>")), F.array(F.lit("duplicate")))
+            held = held.where(F.lit(silver) | F.col("_again").isNull())
+            pool = pool.union(held.select(*EVENT_COLUMNS, *LINE_COLUMNS, open_again, F.lit(silver), F.lit("held"), "_again"))
+
+    usable, gone = F.size("reasons") == 0, F.col("_again").isNotNull()
+    # Rejected lines are keyed on themselves, so they never pile into one group.
+    group = Window.partitionBy(F.when(usable, F.col("driver_id")), F.when(usable, F.col("timestamp")),
+                               F.when(~usable, F.col("line_id"))).orderBy(gone, F.col("event_id").asc_nulls_last(), "line_id")
+    values = F.struct(*EVENT_COLUMNS)
+    before = F.max(F.when(F.col("_silver"), values)).over(group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    settled = pool.withColumns({"_first": usable & (F.row_number().over(group) == 1), "_before": before})
+    stays = F.col("_first") & ~gone
+    change = (F.when(F.col("_first") & gone, F.lit("delete")).when(stays & F.col("_before").isNull(), F.lit("insert"))
+              .when(stays & (F.col("_before") != values), F.lit("update")))
+    target = (F.when(~usable, F.lit("quarantine")).when(stays, F.lit("silver"))
+              .otherwise(F.lit("quarantine" if keep_duplicates else "dropped")))
+    settled = settled.select(
+        *EVENT_COLUMNS, *LINE_COLUMNS, F.when(usable & ~stays, F.array(F.lit("duplicate"))).otherwise(F.col("reasons")).alias("reasons"),
+        F.when(usable, utc_date(F.col("timestamp"))).otherwise(batch_hour(F.col("path"))[0]).alias("date"),
+        F.when(usable, utc_hour(F.col("timestamp"))).otherwise(batch_hour(F.col("path"))[1]).alias("hour"),
+        F.col("_before.event_id").alias("replaced_event_id"),
+        F.array(F.when(~gone, F.struct(target.alias("target"), "note")),
+                F.when(F.lit(changes_path is not None) & change.isNotNull(),
+                       F.struct(F.lit("changes").alias("target"), change.alias("note")))).alias("_to"))
+    rows = settled.withColumn("_to", F.explode("_to")).where("_to IS NOT NULL").select("*", "_to.*", F.col("_to.note").alias("change")).drop("_to")
+    line_columns = [*EVENT_COLUMNS, *LINE_COLUMNS]
+    targets = {"silver": (silver_path, [*line_columns, "date", "hour"]),
+               "quarantine": (quarantine_path, [*line_columns, "reasons", "date", "hour"])}
+    if changes_path:
+        targets["changes"] = (changes_path, list(CHANGE_COLUMNS))
+    return replace_hours(rows, hours, silver_path, targets)
+
+
+def event_verdicts(assessed: DataFrame) -> DataFrame:
+    """Assessed lines as silver columns, line columns and ``reasons``, which are empty for accepted ones."""
+    return assessed.select(*[F.col(c) if c != "timestamp" else F.col("ts").alias(c) for c in EVENT_COLUMNS], *LINE_COLUMNS, "reasons")
 
 
 def write_silver(lines: DataFrame, company_lines: DataFrame, silver_path: str, quarantine_path: str,
-                 width_seconds: int = DEFAULT_WIDTH_SECONDS, keep_duplicates: bool = True) -> dict:
+                 width_seconds: int = DEFAULT_WIDTH_SECONDS, keep_duplicates: bool = True,
+                 changes_path: str | None = None) -> dict:
     """Brings silver and quarantine, both Parquet by ``date`` and ``hour``, up to date with more lines.
 
-    Every hour that the lines belong to is worked out anew from the lines it already holds and the new
-    ones, and replaced as a whole. So lines may come in any order and number of runs, and a rerun
-    changes nothing. A line that comes again under its ``path`` and ``line_id`` replaces itself. The
-    stored rows keep their line for that; read them with :func:`read_silver` and :func:`read_quarantine`.
-    With ``keep_duplicates`` false, duplicates are left out of quarantine.
+    Accepted lines belong to the hour of their time, rejected ones to that of their batch. Every hour that
+    the batches touch is replaced as a whole, so lines may come in any order and number of runs, and a
+    rerun changes nothing. A line that comes again under its ``path`` and ``line_id`` replaces itself.
+    Stored lines keep their verdict: when companies land late, :func:`admit_late_companies` takes another
+    look. With ``keep_duplicates`` false, duplicates are left out of quarantine.
 
-    Returns how many non-blank lines came in, and the rows that the replaced hours now hold.
+    With ``changes_path``, the silver rows that were added, changed or removed are published there; see
+    :func:`read_changes`. A call that was interrupted is finished first; see :mod:`fleetlake.sources.redo`.
+
+    Returns how many non-blank lines came in, how many of them were accepted (duplicates included), and
+    the rows that the replaced hours now hold.
     """
-    if 3600 % width_seconds:
-        raise ValueError("an hour must hold a whole number of batches")
-    spark = lines.sparkSession
-    checkpoint_root(spark)
-    new = lines.select(*LINE_COLUMNS, *batch_hour(F.col("path"))).where(~blank(F.col("line"))).checkpoint()
-    hours = new.select("date", "hour").distinct()
-    pool = new.select(*LINE_COLUMNS)
-    for stored in (silver_path, quarantine_path):
-        if path_exists(spark, stored):
-            held = spark.read.parquet(stored).where("line_id IS NOT NULL")
-            held = held.alias("held").join(hours.alias("touched"), _same_hour("held", "touched"), "left_semi")
-            pool = pool.union(held.join(new, ["path", "line_id"], "left_anti").select(*LINE_COLUMNS))
-    classified = classify(assess_events(pool, company_lines, width_seconds)).checkpoint()
-    good = classified.where("to_silver").select(*_silver_columns(), *LINE_COLUMNS)
-    bad = classified.where("NOT to_silver").select(*LINE_COLUMNS, "reasons", *batch_hour(F.col("path")))
-    if not keep_duplicates:
-        bad = bad.where(~F.array_contains("reasons", "duplicate"))
-    for rows, path in ((good, silver_path), (bad, quarantine_path)):
-        # An hour that has become empty is replaced as well: each gets a row without a line.
-        (rows.unionByName(hours, allowMissingColumns=True).hint("rebalance", "date", "hour").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("date", "hour").parquet(path))
-    return {"lines": new.count(), "silver": good.count(), "quarantine": bad.count()}
+    finish_interrupted(lines.sparkSession, silver_path)
+    new = event_verdicts(assess_events(lines, company_lines, width_seconds))
+    counts = merge(new, lines, silver_path, quarantine_path, width_seconds, keep_duplicates, changes_path)
+    total = lambda place, *wanted: sum(n for key, n in counts.items() if key[place] in wanted)
+    return {"lines": total(1, "accepted", "rejected"), "accepted": total(1, "accepted"), "silver": total(0, "silver"),
+            "quarantine": total(0, "quarantine")}
 
 
 def read_silver(spark: SparkSession, path: str) -> DataFrame:
     """The silver rows written by :func:`write_silver`."""
-    return spark.read.parquet(path).where("line_id IS NOT NULL").select(*SILVER_COLUMNS)
+    return _stored(spark, path).select(*SILVER_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
     """The quarantined lines written by :func:`write_silver`."""
-    return spark.read.parquet(path).where("line_id IS NOT NULL").select(*LINE_COLUMNS, "reasons")
+    return _stored(spark, path).select(*LINE_COLUMNS, "reasons")
+
+
+def read_changes(spark: SparkSession, path: str) -> DataFrame:
+    """The silver rows that changed, as published to ``changes_path``; each call adds a folder with its own.
+
+    ``change`` is ``insert``, ``update`` or ``delete`` by ``driver_id`` and ``timestamp``. The other columns
+    hold the row after the change (before it, for ``delete``), its ``line_id``, and the ``event_id`` of the row
+    it replaces. Rows are removed only where a line came again with other content.
+    """
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], CHANGE_SCHEMA)
+    return spark.read.schema(CHANGE_SCHEMA).parquet(path)
+
+
+# ---------------------------------------------------------------- quarantined lines that reach silver later
+
+REPAIRABLE = {"event_type": "invalid_enum:event_type", "timestamp": "malformed_timestamp:timestamp"}
+
+
+def repaired(lines: DataFrame) -> DataFrame:
+    """Quarantined ``lines`` (with ``reasons``) whose only faults have an obvious repair, as silver columns after it.
+
+    An event type loses needless spaces and capital letters; a real time without a zone is read as UTC.
+    ``repairs`` lists the repaired fields.
+    """
+    faults = F.array(*map(F.lit, REPAIRABLE.values()))
+    open_lines = lines.where((F.size("reasons") > 0) & (F.size(F.array_except("reasons", faults)) == 0))
+    checked = event_checks(open_lines).join(open_lines.select("line_id", "path", "reasons"), ["line_id", "path"])
+    kind = F.trim(F.regexp_replace(F.translate("event_type", ascii_uppercase, ascii_lowercase), " +", " "))
+    event_type = F.when(F.array_contains("reasons", REPAIRABLE["event_type"]), kind).otherwise(F.col("event_type"))
+    repairs = F.array(*[F.when(F.array_contains("reasons", reason), F.lit(name)) for name, reason in REPAIRABLE.items()])
+    return (checked.withColumns({"event_type": event_type, "timestamp": F.col(parsed_time_col("timestamp")), "repairs": string_set(repairs)})
+            .where(F.col("event_type").isin(*EVENT.get("event_type").allowed) & F.col("timestamp").isNotNull())
+            .select(*EVENT_COLUMNS, *LINE_COLUMNS, "repairs"))
+
+
+def recover_quarantined(spark: SparkSession, silver_path: str, quarantine_path: str, recovered_path: str,
+                        width_seconds: int = DEFAULT_WIDTH_SECONDS) -> DataFrame:
+    """Moves quarantined lines that :func:`repaired` can mend to silver, and returns their silver rows.
+
+    A line is left where it is when silver holds its driver and time already. Of several lines with the
+    same driver and time, the one with the lowest ``event_id``, then ``line_id``, is recovered. The rows,
+    with ``line_id`` and ``repairs``, are stored at ``recovered_path``, a new folder.
+    """
+    finish_interrupted(spark, silver_path)
+    first = Window.partitionBy("driver_id", "timestamp").orderBy("event_id", "line_id")
+    found = repaired(_stored(spark, quarantine_path)).withColumn("_place", F.row_number().over(first)).where("_place = 1")
+    free = found.join(_stored(spark, silver_path).select("driver_id", "timestamp"), ["driver_id", "timestamp"], "left_anti")
+    days = [utc_date(F.col("timestamp")).alias("date"), utc_hour(F.col("timestamp")).alias("hour")]
+    rows = stored(free.select(*EVENT_COLUMNS, *days, *LINE_COLUMNS, "repairs"), recovered_path)
+    merge(rows.withColumn("reasons", F.array().cast("array<string>")), rows, silver_path, quarantine_path, width_seconds)
+    return rows.select("line_id", *SILVER_COLUMNS, "repairs")
+
+
+COMPANY_REASONS = ("unknown_company", "not_onboarded")
+
+
+def admit_late_companies(company_lines: DataFrame, silver_path: str, quarantine_path: str, changes_path: str,
+                         width_seconds: int = DEFAULT_WIDTH_SECONDS) -> Counter:
+    """Looks again at the lines that quarantine holds because of their company, now that ``company_lines`` has more.
+
+    Lines that are clean now go to silver, where they may displace a row as a duplicate. Others get their
+    new reasons. Lines whose verdict stays the same are not touched, so a second call changes nothing.
+    Returns the numbers that :func:`merge` gives; what changed in silver is added to ``changes_path``.
+    """
+    spark = company_lines.sparkSession
+    finish_interrupted(spark, silver_path)
+    waiting = _stored(spark, quarantine_path).where(F.arrays_overlap("reasons", F.array(*map(F.lit, COMPANY_REASONS))))
+    now = event_verdicts(assess_events(waiting, company_lines, width_seconds))
+    before = waiting.select("path", "line_id", F.col("reasons").alias("_before"))
+    checkpoint_root(spark)
+    moved = now.join(before, ["path", "line_id"]).where("reasons <> _before").drop("_before").checkpoint()
+    return merge(moved, moved, silver_path, quarantine_path, width_seconds, changes_path=changes_path)

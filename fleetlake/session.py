@@ -37,7 +37,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster this must be set to a folder every executor can reach. Only a local session
-    without the setting gets a folder of its own, which is then registered as the setting.
+    without the setting gets a temporary folder, which the session then keeps as its checkpoint folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if root:
@@ -45,9 +45,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running fleetlake jobs")
     root = tempfile.mkdtemp(prefix="fleetlake-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", root)
     spark.sparkContext.setCheckpointDir(root)
-    return root
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def scratch_dir(spark: SparkSession, name: str) -> str:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetlake.functions.timefmt import batch_id_instant
-from fleetlake.operators.silver import assess_events, event_checks, read_silver, write_silver
+from fleetlake.operators.silver import event_checks, read_silver, write_silver
 from fleetlake.operators.integrity import DEFAULT_WIDTH_SECONDS
 from fleetlake.sources.tables import path_exists
 
@@ -76,9 +76,9 @@ def silver_batch(batch: DataFrame, company_lines: DataFrame, silver: str, quaran
     The number of accepted lines is written under the micro-batch's number, for
     :func:`duplicates_dropped`; a replay writes the same again.
     """
-    accepted = assess_events(batch, company_lines, width_seconds).where("accepted")
-    (accepted.agg(F.count("*").alias("accepted")).write.mode("overwrite").parquet(f"{metrics.rstrip('/')}/epoch={epoch}"))
-    write_silver(batch, company_lines, silver, quarantine, width_seconds, keep_duplicates=False)
+    counts = write_silver(batch, company_lines, silver, quarantine, width_seconds, keep_duplicates=False)
+    (batch.sparkSession.createDataFrame([(counts["accepted"],)], "accepted bigint").coalesce(1)
+     .write.mode("overwrite").parquet(f"{metrics.rstrip('/')}/epoch={epoch}"))
 
 
 def duplicates_dropped(spark: SparkSession, silver: str, metrics: str) -> int:

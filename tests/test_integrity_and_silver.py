@@ -64,7 +64,7 @@ def test_silver_plus_quarantine_is_input_and_duplicates_keep_lowest_id(spark, wo
     assert quarantine == {2: ["duplicate"], 3: ["duplicate"], 5: ["duplicate"], 6: ["invalid_enum:event_type"],
                           8: ["unparseable_json"]}
     counts = write_silver(ev, _companies(spark), f"{work}/silver", f"{work}/quarantine")
-    assert counts == {"lines": 7, "silver": 2, "quarantine": 5}
+    assert counts == {"lines": 7, "accepted": 5, "silver": 2, "quarantine": 5}
     again = write_silver(ev, _companies(spark), f"{work}/silver", f"{work}/quarantine")
     assert again == counts
     assert read_silver(spark, f"{work}/silver").count() == 2
