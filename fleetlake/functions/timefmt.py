@@ -69,8 +69,8 @@ def batch_id_instant(batch_id: Column) -> Column:
 
 def add_seconds(ts: Column, seconds) -> Column:
     """Instant plus a (possibly fractional) number of seconds, to the microsecond."""
-    sec = seconds if isinstance(seconds, Column) else F.lit(seconds)
-    return F.timestamp_micros(F.unix_micros(ts) + (sec * MICROS_PER_SECOND).cast("long"))
+    micros = (seconds * MICROS_PER_SECOND).cast("long") if isinstance(seconds, Column) else F.lit(round(seconds * MICROS_PER_SECOND))
+    return F.timestamp_micros(F.unix_micros(ts) + micros)
 
 
 def seconds_between(later: Column, earlier: Column) -> Column:
