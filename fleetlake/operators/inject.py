@@ -155,26 +155,28 @@ def inject_bad_enums(df: DataFrame, contract: Contract, p, seed, keys: list[Colu
     return df
 
 
+def inject_at(df: DataFrame, contract: Contract, error_rate, p_missing, p_null, p_timestamp, p_enum, seed,
+              keys: list[Column]) -> DataFrame:
+    """The four steps on rows selected with ``error_rate``. The odds may be columns, so that each row has its own."""
+    df = df.withColumn("_selected", bernoulli(error_rate, seed, "gate", *keys))
+    gate = F.col("_selected")
+    df = inject_missing(df, contract, p_missing, seed, keys, gate)
+    df = inject_nulls(df, contract, p_null, seed, keys, gate)
+    if contract.time_field:
+        df = inject_bad_timestamps(df, contract, p_timestamp, seed, keys, gate)
+    return inject_bad_enums(df, contract, p_enum, seed, keys, gate).drop("_selected")
+
+
 def inject_defects(df: DataFrame, contract: Contract, profile: DefectProfile, seed, keys: list[Column]) -> DataFrame:
     """Selects rows with ``error_rate``, then tries the four steps independently and in order.
 
     A selected row may change in none or several ways; a disabled profile changes nothing.
     Adds ``issue_count``; ``_issues`` holds the ledger entries.
     """
-    if not contract.enum_defect_fields:
-        profile = DefectProfile(profile.enabled, profile.error_rate, profile.p_missing, profile.p_null,
-                                profile.p_timestamp, 0.0)
     df = with_issue_log(df, contract)
     if profile.enabled and profile.error_rate > 0:
-        df = df.withColumn("_selected", bernoulli(profile.error_rate, seed, "gate", *keys))
-        gate = F.col("_selected")
-        df = inject_missing(df, contract, profile.p_missing, seed, keys, gate)
-        df = inject_nulls(df, contract, profile.p_null, seed, keys, gate)
-        if contract.time_field:
-            df = inject_bad_timestamps(df, contract, profile.p_timestamp, seed, keys, gate)
-        if profile.p_enum > 0:
-            df = inject_bad_enums(df, contract, profile.p_enum, seed, keys, gate)
-        df = df.drop("_selected")
+        df = inject_at(df, contract, profile.error_rate, profile.p_missing, profile.p_null, profile.p_timestamp,
+                       profile.p_enum, seed, keys)
     return df.withColumn("issue_count", F.size("_issues"))
 
 
