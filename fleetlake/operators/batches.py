@@ -170,7 +170,7 @@ def batch_meta_consistency(meta: DataFrame, feeds: DataFrame) -> DataFrame:
         (F.col("batch_id") == format_batch_id(F.col("interval_start"))).alias("id_ok"),
         (F.unix_micros("interval_end") - F.unix_micros("interval_start") == width_us).alias("width_ok"),
         aligned.alias("aligned_ok"),
-        (aligned & (F.col("seed") == F.col("_feed_seed") + k)).alias("seed_ok"),
+        (whole & (F.col("seed") == F.col("_feed_seed") + k)).alias("seed_ok"),
         (F.col("generation_time") >= F.col("interval_end")).alias("after_end_ok"))
 
 

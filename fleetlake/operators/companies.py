@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from fleetlake.contracts import COMPANY
+from fleetlake.functions import jsonfields as J
 from fleetlake.operators.validate import with_company_checks
 from fleetlake.session import checkpoint_root
 from fleetlake.sources.bronze import absent_list, parse_companies, settle
@@ -79,7 +80,11 @@ def write_companies(bronze: DataFrame, path: str) -> dict:
     """
     spark = bronze.sparkSession
     checkpoint_root(spark)
-    held = spark.read.parquet(path).select("company_id", "line_id") if path_exists(spark, path) else None
+    held = None
+    if path_exists(spark, path):
+        # A stored line whose id is a number, say, must not stand in the way of a company with that text as its id.
+        text_id = J.kind(J.field_variant(J.parse_object(F.col("line")), "company_id")) == J.STRING
+        held = spark.read.parquet(path).select(F.when(text_id, F.col("company_id")).alias("company_id"), "line_id")
     new = append_companies(bronze, held).checkpoint()  # the table is read before it is appended to
     new.write.mode("append").parquet(path)
     written = new.count()
@@ -87,9 +92,8 @@ def write_companies(bronze: DataFrame, path: str) -> dict:
 
 
 def company_dimension(bronze: DataFrame) -> DataFrame:
-    """Typed company table: the kept line of every id when it is valid, defaults applied."""
-    c = first_valid_companies(bronze.where(F.col("company_id") != ""))
-    return c.select("company_id", "geography", "active", "created_at", "line_id")
+    """Typed company table: the kept line of every id when it is valid, defaults applied. An empty id is one of them."""
+    return first_valid_companies(bronze).select("company_id", "geography", "active", "created_at", "line_id")
 
 
 def roster_conflicts(bronze: DataFrame) -> DataFrame:

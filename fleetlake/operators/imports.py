@@ -59,9 +59,10 @@ def checked_batches(lines: DataFrame, events: DataFrame) -> DataFrame:
 def import_output(lines: DataFrame, events_path: str, batches_path: str) -> None:
     """Writes the events and the checked batches of every run that ``lines`` (whole runs) hold.
 
-    Both tables are Parquet by ``run``. A run is replaced as a whole, so a rerun changes nothing.
+    Both tables are Parquet by ``run_folder``, a copy of ``run``: names of folders are read back as numbers
+    or dates where they look like it, a column is not. A run is replaced as a whole, so a rerun changes nothing.
     """
     for rows, path in ((output_events(lines), events_path),
                        (checked_batches(lines, output_events(lines)), batches_path)):
-        (rows.hint("rebalance", "run").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("run").parquet(path))
+        (rows.withColumn("run_folder", F.col("run")).hint("rebalance", "run").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("run_folder").parquet(path))

@@ -93,7 +93,7 @@ SELECT feed, batch_id,
   batch_id = strftime(interval_start AT TIME ZONE 'UTC', '%Y%m%dT%H%M%SZ') AS id_ok,
   epoch_us(interval_end) - epoch_us(interval_start) = w_us AS width_ok,
   (off_us % w_us = 0) AND off_us >= 0 AS aligned_ok,
-  (off_us % w_us = 0) AND off_us >= 0 AND seed = feed_seed + off_us // w_us AS seed_ok,
+  (off_us % w_us = 0) AND seed = feed_seed + off_us // w_us AS seed_ok,
   generation_time >= interval_end AS after_end_ok
 FROM j
 """

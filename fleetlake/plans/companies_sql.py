@@ -74,7 +74,7 @@ SELECT line_id, len(quality_flags) = 0 AS quality_is_valid, quality_flags FROM c
 """
 
 COMPANY_DIMENSION_SQL = "WITH " + COMPANY_CHECKS_CTE + """
-SELECT company_id, geography, active, created_at, line_id FROM companies WHERE company_id <> ''
+SELECT company_id, geography, active, created_at, line_id FROM companies
 """
 
 ELIGIBLE_COMPANIES_SQL = "WITH " + COMPANY_CHECKS_CTE + """

@@ -72,10 +72,16 @@ def parse_companies(lines: DataFrame) -> DataFrame:
     return parse_records(lines, COMPANY)
 
 
-def read_event_bronze(lines: DataFrame) -> DataFrame:
-    """Record lines only: one row per JSON object, fields as text, absent keys listed."""
-    df = settle(parse_events(lines)).where("is_object")
-    return df.select("line_id", "feed", "batch_id", *EVENT.names, absent_list(EVENT).alias("absent"))
+def read_event_bronze(lines: DataFrame, keep_unparseable: bool = False) -> DataFrame:
+    """One row per JSON object, fields as text, absent keys listed.
+
+    With ``keep_unparseable``, other lines that are not blank give a row too, without fields, and the column
+    ``unparseable`` holds their text; it is null for records.
+    """
+    df = settle(parse_events(lines)).where(~F.col("is_blank") if keep_unparseable else F.col("is_object"))
+    record = F.col("is_object")
+    columns = ["line_id", "feed", "batch_id", *EVENT.names, F.when(record, absent_list(EVENT)).alias("absent")]
+    return df.select(*columns, *([F.when(~record, F.col("line")).alias("unparseable")] if keep_unparseable else []))
 
 
 def settle(df: DataFrame) -> DataFrame:

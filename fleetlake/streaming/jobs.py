@@ -39,30 +39,53 @@ def read_line_stream(spark: SparkSession, path: str, files_per_trigger: int | No
 
 # ---------------------------------------------------------------- quality metrics
 
+SLOTS = 32  # micro-batches whose counts are kept apart before they are added up
+METRICS_SCHEMA = ("epoch bigint, total boolean, feed string, batch_id string, interval_start timestamp, row_count bigint, "
+                  "corrupt_count bigint")
+
+
+def _current_metrics(spark: SparkSession, sink: str, before: int | None = None) -> DataFrame:
+    """The latest total, and the counts of the micro-batches after it; only those earlier than ``before``, if given."""
+    if not path_exists(spark, sink):
+        return spark.createDataFrame([], METRICS_SCHEMA)
+    rows = spark.read.schema(METRICS_SCHEMA).parquet(f"{sink}/*")
+    if before is not None:
+        rows = rows.where(F.col("epoch") < before)
+    latest = rows.where("total").agg(F.max("epoch")).first()[0]
+    return rows.where("NOT total") if latest is None else rows.where((F.col("total") & (F.col("epoch") == latest))
+                                                                     | (~F.col("total") & (F.col("epoch") > latest)))
+
+
 def start_quality_metrics(lines: DataFrame, sink: str, checkpoint: str, trigger: dict | None = None
                           ) -> StreamingQuery:
     """Counts non-blank lines and lenient-corrupt lines per ``(feed, batch_id)``.
 
-    Each micro-batch writes its own counts under its number, so a replay writes the same again, and
-    :func:`read_quality_metrics` adds them up. No state is held and no line is too late to count.
+    No state is held and no line is too late to count. Micro-batches write their counts to a fixed number of
+    slots in turn. Before a slot is used again, all counts so far are added up into one of two totals, in
+    turn as well, so the sink stays as small as its result however long the stream runs. A replay writes the same again.
     """
     def write(batch: DataFrame, epoch: int) -> None:
+        spark = batch.sparkSession
+        if epoch and epoch % SLOTS == 0:
+            so_far = _current_metrics(spark, sink, before=epoch).groupBy("feed", "batch_id", "interval_start").agg(
+                F.sum("row_count").alias("row_count"), F.sum("corrupt_count").alias("corrupt_count"))
+            put(so_far, epoch - 1, True, f"total-{epoch // SLOTS % 2}")
         checked = event_checks(batch).withColumn("interval_start", batch_id_instant(F.col("batch_id")))
-        (checked.groupBy("feed", "batch_id", "interval_start")
-         .agg(F.count("*").alias("row_count"), F.count_if(~F.col("is_valid")).alias("corrupt_count"))
-         .write.mode("overwrite").parquet(f"{sink.rstrip('/')}/epoch={epoch}"))
+        put(checked.groupBy("feed", "batch_id", "interval_start").agg(
+            F.count("*").alias("row_count"), F.count_if(~F.col("is_valid")).alias("corrupt_count")), epoch, False, f"slot-{epoch % SLOTS}")
+
+    def put(counts: DataFrame, epoch: int, total: bool, name: str) -> None:
+        counts = counts.select(F.lit(epoch).cast("long").alias("epoch"), F.lit(total).alias("total"), "*")
+        counts.coalesce(1).write.mode("overwrite").parquet(f"{sink}/{name}")
 
+    sink = sink.rstrip("/")
     w = lines.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return w.trigger(**(trigger or {"availableNow": True})).start()
 
 
 def read_quality_metrics(spark: SparkSession, sink: str) -> DataFrame:
     """Total counts per ``(feed, batch_id)`` with the corrupt percentage."""
-    if not path_exists(spark, sink):
-        return spark.createDataFrame([], "feed string, batch_id string, interval_start timestamp, row_count bigint, "
-                                         "corrupt_count bigint, corrupt_pct double")
-    df = spark.read.parquet(sink)
-    total = df.groupBy("feed", "batch_id", "interval_start").agg(
+    total = _current_metrics(spark, sink.rstrip("/")).groupBy("feed", "batch_id", "interval_start").agg(
         F.sum("row_count").alias("row_count"), F.sum("corrupt_count").alias("corrupt_count"))
     return total.withColumn("corrupt_pct", F.round(100.0 * F.col("corrupt_count") / F.col("row_count"), 2))
 

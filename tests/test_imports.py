@@ -35,3 +35,9 @@ def test_each_batch_gets_its_verdict(spark, work):
     assert (found["b1"]["valid"], found["b1"]["corrupt"], found["b1"]["run"]) == (2, 1, "out/r1")
     assert found["b4"]["seed"] is None and found["b3"]["declared_count"] == 1
     assert spark.read.parquet(f"{work}/events").count() == 8
+
+
+def test_runs_keep_their_names(spark, work):
+    rows = [(f"{run}/raw/events/b/events.jsonl", event()) for run in ("001", "2030-01-01")]
+    import_output(lines(spark, rows), f"{work}/events", f"{work}/batches")
+    assert sorted(r["run"] for r in spark.read.parquet(f"{work}/batches").collect()) == ["001", "2030-01-01"]

@@ -4,12 +4,13 @@ import math
 
 from pyspark.sql import functions as F
 
-from fleetlake.contracts import EVENT, INVALID_ENUMS, MALFORMED_TIMESTAMPS
+from fleetlake.contracts import COMPANY, EVENT, INVALID_ENUMS, MALFORMED_TIMESTAMPS
 from fleetlake.functions.records import render_json
 from fleetlake.operators import inject as I
+from fleetlake.operators.companies import company_bronze
 from fleetlake.operators.silver import event_checks
 from fleetlake.operators.validate import lenient_valid, quality_flags, with_time_parts
-from tests.rows import event, lines
+from tests.rows import company, event, lines
 
 N = 4000
 
@@ -116,3 +117,21 @@ def test_ledger_plan_keeps_injection_steps_out_of_filters(spark):
     plan = I.issue_ledger(inj)._jdf.queryExecution().optimizedPlan().toString()
     filters = [l for l in plan.split("\n") if "Filter" in l]
     assert not any("array_insert" in l for l in filters)
+
+
+def test_issue_summary_counts_by_type_and_in_all(spark):
+    ledger = spark.createDataFrame([("f", "b1", "null_value"), ("f", "b1", "null_value"), ("f", "b1", "invalid_enum"),
+                                    ("f", "b2", "invalid_enum"), ("g", "b1", "null_value")], "feed string, batch_id string, issue_type string")
+    got = {tuple(r)[:3]: r["issues"] for r in I.issue_summary(ledger).collect()}
+    assert got == {("f", "b1", "null_value"): 2, ("f", "b1", "invalid_enum"): 1, ("f", "b1", None): 3, ("f", "b2", "invalid_enum"): 1,
+                   ("f", "b2", None): 1, ("g", "b1", "null_value"): 1, ("g", "b1", None): 1}
+
+
+def test_company_defects_leave_enums_alone(spark):
+    companies = company_bronze(lines(spark, [company(f"c{i}") for i in range(200)]))
+    profile = I.DefectProfile(error_rate=1.0, p_missing=1.0, p_null=1.0, p_timestamp=1.0, p_enum=1.0)
+    ledger = I.issue_ledger(I.inject_defects(companies, COMPANY, profile, 7, [F.col("line_id")]), "line_id").collect()
+    assert len(ledger) == 600 and {(r["step"], r["issue_type"]) for r in ledger} == {
+        (1, "missing_field"), (2, "null_value"), (3, "malformed_timestamp")}
+    assert {r["record_id"] for r in ledger} == {f"company_c{i}" for i in range(200)}
+    assert {r["affected_field"] for r in ledger if r["step"] == 1} == {"company_id", "geography", "active"}

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from fleetlake.operators import companies as C
 from fleetlake.operators.silver import (assess_events, classify, quarantine_rows, read_quarantine, read_silver,
                                         silver_rows, write_silver)
+from fleetlake.sources.bronze import read_event_bronze
 from tests.rows import company, event, event_path, lines
 
 B = "20240101T120000Z"
@@ -117,3 +118,15 @@ def test_company_store_counts_and_reruns(spark, work):
     assert C.write_companies(incoming, f"{work}/companies") == {"written": 3, "discarded": 2}
     assert C.write_companies(incoming, f"{work}/companies") == {"written": 0, "discarded": 5}
     assert sorted(r["line_id"] for r in spark.read.parquet(f"{work}/companies").collect()) == [1, 3, 7]
+
+
+def test_a_stored_number_does_not_block_a_company_with_that_text_as_its_id(spark, work):
+    number = C.company_bronze(lines(spark, [{"company_id": 5, "geography": "US"}]))
+    assert C.write_companies(number, f"{work}/companies")["written"] == 1
+    text = C.company_bronze(lines(spark, [company("5")], first_id=9))
+    assert C.write_companies(text, f"{work}/companies")["written"] == 1
+
+
+def test_unparseable_lines_can_be_kept(spark):
+    found = read_event_bronze(lines(spark, [event("a"), "{cut", "", "[1]"]), keep_unparseable=True)
+    assert {r["line_id"]: (r["event_id"], r["unparseable"]) for r in found.collect()} == {1: ("a", None), 2: (None, "{cut"), 4: (None, "[1]")}

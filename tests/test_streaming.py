@@ -1,5 +1,7 @@
 """Streams restarted from their checkpoints give the batch result, with nothing counted twice."""
 
+import pathlib
+
 from fleetlake.operators.silver import read_quarantine, read_silver, to_silver
 from fleetlake.streaming import jobs
 from tests.rows import company, event, event_path, lines
@@ -56,3 +58,17 @@ def test_quality_metrics_restart_counts_once(spark, work):
     jobs.start_quality_metrics(read(), sink, ckpt).awaitTermination()
     got = {r["batch_id"]: (r["row_count"], r["corrupt_count"]) for r in jobs.read_quality_metrics(spark, sink).collect()}
     assert got == {B1: (5, 1), B2: (2, 1)}
+
+
+def test_quality_metrics_are_added_up_as_the_stream_goes_on(spark, work, monkeypatch):
+    monkeypatch.setattr(jobs, "SLOTS", 2)
+    src, sink = f"{work}/lines", f"{work}/sink"
+    for k in range(7):  # one file, and so one micro-batch, each
+        lines(spark, [(event_path(B1), event(event_id=f"e{k}")), (event_path(B2), "{oops")], first_id=10 * k).coalesce(1).write.parquet(
+            f"{src}/part={k}")
+    stream = (spark.readStream.schema(jobs.LINE_SCHEMA).option("recursiveFileLookup", "true")
+              .option("maxFilesPerTrigger", 1).parquet(src))
+    jobs.start_quality_metrics(stream, sink, f"{work}/ckpt").awaitTermination()
+    got = {r["batch_id"]: (r["row_count"], r["corrupt_count"]) for r in jobs.read_quality_metrics(spark, sink).collect()}
+    assert got == {B1: (7, 0), B2: (7, 7)}
+    assert sorted(p.name for p in pathlib.Path(sink).iterdir()) == ["slot-0", "slot-1", "total-0", "total-1"]
