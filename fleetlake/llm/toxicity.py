@@ -1,6 +1,6 @@
 """Toxic language by a weighted finite-state grammar over clauses.
 
-A first transducer turns words into signs: insult, threat, target, negation, reported speech, end of
+A first transducer turns words into signs: insult, threat, target, negation, reported speech, passive, end of
 a clause. Insults are stems learned from labelled texts; the other signs are short word lists. Small
 transducers then read the signs of a clause side by side, as one composed machine: each notes its own
 pattern (an insult, a threat against a target, a negation just before, a report). The clause's
@@ -22,17 +22,25 @@ from pyspark.sql import Column, DataFrame, functions as F
 from fleetlake.llm.labelled import training_rows
 from fleetlake.llm.workers import ship_package
 
-OTHER, INSULT, THREAT, TARGET, NEGATION, REPORT, END = ".ihtnr;"
+OTHER, INSULT, THREAT, TARGET, NEGATION, REPORT, PASSIVE, HARMED, OBJECT, END = ".ihtnrbdo;"
+SIGNS = (OTHER, INSULT, THREAT, TARGET, NEGATION, REPORT, PASSIVE, HARMED, OBJECT)
 # Words of each sign in English, German, French and Spanish.
 WORDS = {
-    THREAT: "kill hurt destroy crush töten umbringen verletzen tuer frapper détruire matar golpear destruir",
-    TARGET: "you your he she they him her them du dich ihr er sie tu te toi vous il elle ils tú usted él ella ellos",
+    THREAT: "kill hurt destroy crush murder strangle stab shoot killing hurting murdering "
+            "töten töte tötet umbringen umbringe verletzen verletze erschießen erschieße erschlagen erschlage "
+            "tuer tuerai tuerons tuera frapper frapperai détruire détruirai "
+            "matar mataré mataremos matará golpear golpearé destruir destruiré",
+    PASSIVE: "be wirst wird werdet werden seras serez sera seront serás será serán",
+    HARMED: "killed hurt destroyed crushed murdered strangled stabbed shot getötet umgebracht verletzt erschossen "
+            "erschlagen tué tuée tués tuées frappé frappée détruit détruite asesinado asesinada golpeado golpeada",
+    TARGET: "you your he she they him her them du ihr er sie tu toi vous il elle ils tú usted él ella ellos",
+    OBJECT: "dich euch te os",  # these come before the verb
     NEGATION: "not never no isn't aren't nicht kein keine nie ne pas jamais nunca",
     REPORT: "said says wrote called quoted sagte schrieb nannte dit écrit appelé dijo escribió llamó",
 }
-SIGN_OF = {word: sign for sign, words in WORDS.items() for word in words.split()}
+SIGN_OF = {word: sign for sign, words in reversed(WORDS.items()) for word in words.split()}  # of two signs the first
 CLAUSE_END = (".", ",", "!", "?", ";", ":")
-STEM = range(3, 9)  # lengths of learned stems; whole words are learned besides
+STEM = range(5, 9)  # lengths of learned stems: shorter ones begin too many harmless words; whole words are learned besides
 LEAST_ODDS = 3.0  # of a stem, as a logarithm
 MOST_CHANCE = -14.0  # log of the chance that a harmless stem falls into toxic texts as often
 SAME_SHARE = 0.9  # of a stem's toxic texts that a longer one must have to replace it
@@ -43,10 +51,12 @@ CACHED_WORDS = 1 << 20
 # A pair that is missing keeps the state. A transducer's last state says that its pattern was found.
 MACHINES = {
     "insult": {(0, INSULT): 1},
-    "threat": {(0, TARGET): 1, (0, THREAT): 2, (1, THREAT): 3, (2, TARGET): 3},
-    "target": {(0, TARGET): 1, (0, INSULT): 2, (1, INSULT): 3, (2, TARGET): 3},
-    "negated": {(0, NEGATION): 1, (1, OTHER): 2, (2, OTHER): 0, (1, INSULT): 3, (2, INSULT): 3},
-    "reported": {(0, REPORT): 1, (1, INSULT): 2, (1, THREAT): 2},
+    "threat": {(0, TARGET): 1, (0, OBJECT): 2, (1, OBJECT): 2, (0, THREAT): 3, (1, THREAT): 3, (2, THREAT): 5,
+               (3, TARGET): 5, (3, OBJECT): 5, (1, PASSIVE): 4, (2, PASSIVE): 4, (4, HARMED): 5, (4, THREAT): 5},
+    "target": {(0, TARGET): 1, (0, OBJECT): 1, (0, INSULT): 2, (1, INSULT): 3, (2, TARGET): 3, (2, OBJECT): 3},
+    "negated": {(0, NEGATION): 1, (1, OTHER): 2, (2, OTHER): 0, (1, INSULT): 3, (2, INSULT): 3,
+                (1, THREAT): 3, (2, THREAT): 3, (1, HARMED): 3, (2, HARMED): 3},
+    "reported": {(0, REPORT): 1, (1, INSULT): 2, (1, THREAT): 2, (1, HARMED): 2},
 }
 ACCEPTING = {name: max(arcs.values()) for name, arcs in MACHINES.items()}
 
@@ -56,7 +66,7 @@ def compose() -> dict[tuple[int, str], int]:
     sizes = [end + 1 for end in ACCEPTING.values()]
     number = {states: n for n, states in enumerate(product(*map(range, sizes)))}
     return {(n, sign): number[tuple(arcs.get((s, sign), s) for s, arcs in zip(states, MACHINES.values(), strict=True))]
-            for states, n in number.items() for sign in (OTHER, INSULT, THREAT, TARGET, NEGATION, REPORT)}
+            for states, n in number.items() for sign in SIGNS}
 
 
 def outputs() -> list[int]:
@@ -65,12 +75,12 @@ def outputs() -> list[int]:
     for states in product(*(range(end + 1) for end in ACCEPTING.values())):
         insult, threat, target, negated, reported = (
             s == end for s, end in zip(states, ACCEPTING.values(), strict=True))
-        found.append((reported + 2 * negated + 4 * target if insult else 8 + reported) if insult or threat else -1)
+        found.append((reported + 2 * negated + 4 * target if insult else 8 + reported + 2 * negated) if insult or threat else -1)
     return found
 
 
-ARCS, PATTERN_OF, PATTERNS = compose(), outputs(), 10
-MATCHING = re.compile(f"[^{END}]*[{INSULT}{THREAT}][^{END}]*")
+ARCS, PATTERN_OF, PATTERNS = compose(), outputs(), 12
+MARKED = re.compile(f"[{INSULT}{THREAT}{HARMED}]")
 
 
 class Grammar(NamedTuple):
@@ -101,7 +111,9 @@ class Signs(dict):
 def clause_patterns(text: str, signs: Signs) -> np.ndarray:
     """How often each clause pattern occurs in a text, as log(1 + count), and a last 1 for the base weight."""
     counts = np.zeros(PATTERNS + 1)
-    for clause in MATCHING.findall("".join(map(signs.__getitem__, text.split()))):
+    for clause in "".join(map(signs.__getitem__, text.split())).split(END):
+        if not MARKED.search(clause):
+            continue
         state = 0
         for sign in clause:
             state = ARCS[state, sign]
@@ -138,9 +150,25 @@ def insults(texts: list[str], labels: list[int]) -> tuple[frozenset[str], frozen
     return stems, frozenset(p for p, whole in kept if whole)
 
 
+# How toxic each pattern is at a first guess: 1 for a plain insult or threat, less where it is denied or reported.
+GUESS = np.array([1, 0.3, 0.6, 0.3, 1, 0.3, 0.6, 0.3, 1, 0.3, 0.3, 0.3])
+
+
 def pattern_weights(rows: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """Logistic weights, drawn towards a first guess: insults and threats are toxic, reports of them less so."""
-    guess = np.array([3, 1, 2, 1, 3, 1, 2, 1, 3, 1, -3], dtype=float)
+    """Logistic weights, drawn towards the first guess.
+
+    The guess is set against the base weight that the texts ask for: a single clause of a plain pattern makes
+    a text toxic, with odds of e^2, unless labels say otherwise. So threats count even where no labelled text has one.
+    """
+    base = -3.0
+    for _ in range(3):
+        guess = np.append(GUESS * (2 - base) / np.log(2), base)
+        at = _drawn(rows, labels, guess)
+        base = at[-1]
+    return at
+
+
+def _drawn(rows: np.ndarray, labels: np.ndarray, guess: np.ndarray) -> np.ndarray:
     at = guess.copy()
     for _ in range(100):
         p = 1 / (1 + np.exp(-np.clip(rows @ at, -30, 30)))

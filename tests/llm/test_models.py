@@ -32,6 +32,30 @@ def test_toxicity_on_held_out_labels(tables):
     assert _right(tables, grammar, toxicity.scorer, "toxic", 5, 0) > 0.95
 
 
+def test_clauses_decide_what_is_toxic():
+    # Made-up sentences and labels; only the insult "gromp" is learned from them.
+    toxic, clean = [f"You are a gromp, number {k}." for k in range(60)], [f"Here is harmless text number {k}." for k in range(200)]
+    grammar = toxicity.fit(toxic + clean, [1] * 60 + [0] * 200)
+    signs = toxicity.Signs(grammar)
+    score = lambda text: 1 / (1 + np.exp(-toxicity.clause_patterns(text, signs) @ grammar.weights))
+    for text in ("You gromp!", "I will kill you.", "I will murder you", "You will be killed tonight", "Ich werde dich umbringen.",
+                 "Je te tuerai.", "Te mataré.", "You will be shot."):
+        assert score(text) > 0.5, text
+    for text in ("", "He went to work. The world is large. Her words were kind.", "I will not kill you.", "He said: I will kill time.",
+                 "She wrote that he will kill you", "They were hurt badly.", "Il ne te tuera pas.", "Ich werde dich nicht töten.",
+                 "Dijo que te mataré.", "Sie werden morgen kommen."):
+        assert score(text) < 0.5, text
+
+
+def test_toxicity_of_no_few_and_odd_rows(spark):
+    docs = "doc_id bigint, text string, label string, score double, signs int"
+    labels = "doc_id bigint, toxic int, quality int"
+    grammar = toxicity.train(spark.createDataFrame([], docs), spark.createDataFrame([], labels))
+    odd = spark.createDataFrame([(1, None, "x", 0.0, 1), (1, None, "x", 0.0, 1), (2, "", "x", 0.0, 1), (None, "word " * 200_000, "x", 0.0, 1)], docs)
+    got = [r["p"] for r in odd.select("*", toxicity.scorer(grammar)("text").alias("p")).collect()]
+    assert len(got) == 4 and all(0 <= p < 0.5 for p in got)
+
+
 def test_personal_data_formats():
     # Made-up addresses and numbers.
     text = "Write to a.b@mail.example.com or +1 (017) 555-7713, host 10.0.0.255 not 10.0.0.256, card 4111 1111 1111 1111."
