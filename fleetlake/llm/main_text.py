@@ -173,8 +173,12 @@ def labelled_page(texts: list[str], random: np.random.Generator) -> tuple[list[N
 
 def train(pages: DataFrame, sample: int = SAMPLE_PAGES, made: int = TRAINING_PAGES) -> Model:
     """Fits the model on labelled pages that are filled with texts of a bounded sample of ``pages``."""
-    chosen = pages.where("html IS NOT NULL").orderBy(F.xxhash64("page_id"), "page_id", "html").limit(sample)
-    texts = [n.text for r in chosen.select("html").collect() for n in read(r["html"]) if len(n.text) > 60]
+    some, order = pages.select("page_id", "html").where("html IS NOT NULL"), [F.xxhash64("page_id"), F.col("page_id")]
+    # Ids are chosen first, so that whole pages leave the tasks only for them. Of pages that share an id the least one counts.
+    ids = some.select("page_id").distinct().orderBy(*order).limit(sample).withColumnRenamed("page_id", "chosen")
+    chosen = some.join(F.broadcast(ids), F.col("page_id").eqNullSafe(F.col("chosen")), "left_semi").groupBy("page_id").agg(
+        F.min("html").alias("html")).orderBy(*order)
+    texts = [n.text for r in chosen.select("html", "page_id").collect() for n in read(r["html"]) if len(n.text) > 60]
     texts, random = texts or ["A page without any text, to learn from its elements only."], np.random.default_rng(5)
     rows = [labelled_page(texts, random) for _ in range(made)]
     return fit([nodes for nodes, _ in rows], [labels for _, labels in rows])

@@ -151,3 +151,12 @@ def test_odd_rows_are_scored(spark):
     rows = language_model.scores(docs, F.lit(False)).toPandas()
     assert sorted(rows.n_tokens) == [1, 1, 3, 4, 4] and rows.score.notna().all()
     assert language_model.scores(docs.limit(0), F.lit(False)).count() == 0
+
+
+def test_main_text_learns_from_a_few_pages_of_repeated_and_missing_ids(spark):
+    page = "<html><body><p>" + "A made-up paragraph that is long enough to be used for training pages. " * 2 + "</p></body></html>"
+    rows = [(k % 3 or None, page, k) for k in range(9)] + [(7, None, 0)]
+    pages = spark.createDataFrame(rows, "page_id bigint, html string, chosen int")
+    model = main_text.train(pages, sample=2, made=20)
+    got = [r["t"] for r in pages.select(main_text.extractor(model)("html").alias("t")).collect()]
+    assert len(got) == 10 and got[-1] == ""
