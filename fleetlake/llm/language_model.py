@@ -1,9 +1,11 @@
 """Document likelihood under a gated recurrent language model.
 
 The output is factored by word classes: the network gives the probability of the next word's class,
-and the class gives the word's by its smoothed training count. Frequent words are classes of their
-own; the others are classed by their last letters. The output biases start at the classes' shares,
-so an untrained network equals the plain word-frequency model, and training only adds context.
+and then that of the word within its class. The most frequent words are classes of their own; the
+others are classed by their last letters. Each such class names its most frequent words, as far as it
+has places, and has one place for all its rarer ones, which share it by their smoothed training counts. The output biases
+start at the training shares, so an untrained network equals the plain word-frequency model, and
+training only adds context.
 
 Counts cover all training texts. The network is trained where the data are: each task runs truncated
 backpropagation over its part, and the tasks' weights are averaged. A text is scored as a whole, its
@@ -27,16 +29,19 @@ from fleetlake.llm.workers import ship_package
 from fleetlake.session import checkpoint_root
 
 SENT_WORDS = 1 << 16  # most frequent words, whose counts every task gets
-OWN_CLASSES = 203  # of them, the ones that are classes of their own
+OWN_CLASSES = 75  # of them, the ones that are classes of their own
 FORM_CLASSES = 53  # classes of all other words
 CLASSES = OWN_CLASSES + FORM_CLASSES
+NAMED = 40  # places in such a class: its most frequent words, and the last place for all others
+PLACES = OWN_CLASSES + FORM_CLASSES * NAMED
 SMOOTHING = 0.1
 END = b""  # closes every text; no word is empty
 STATE, EMBEDDING = 32, 16
-STREAMS, WINDOW = 96, 20  # texts trained side by side, and words that errors are carried back over
-ROUNDS = 8  # each trains on another part of the training texts, and together they cover all
+STREAMS, WINDOW = 192, 20  # texts trained side by side, and words that errors are carried back over
+ROUNDS = 4  # each trains on another part of the training texts, and together they cover all
 RATE = 0.01
 TOGETHER = 1024  # texts scored side by side
+OUTPUTS = 8192  # words whose probabilities are worked out at once
 CACHED_WORDS = 1 << 19
 
 
@@ -58,17 +63,18 @@ def form_class(word: bytes) -> int:
 
 
 class Vocabulary(NamedTuple):
-    """The most frequent words by hash, most frequent first, and what the tokens of each class sum to."""
+    """The most frequent words by hash, most frequent first, and the model's places for words."""
 
     hashes: np.ndarray
     counts: np.ndarray
+    places: np.ndarray  # of these words
     total: int  # training tokens
     distinct: int
-    class_mass: np.ndarray  # smoothed counts of each class
+    mass: np.ndarray  # smoothed count of each place, all its words together
 
 
-class _Places(dict):
-    """A word's place: its rank among the most frequent words, or after them its form class."""
+class _Ranks(dict):
+    """A word's rank among the most frequent words, or after them its form class."""
 
     def __init__(self, vocabulary: Vocabulary):
         super().__init__()
@@ -77,8 +83,8 @@ class _Places(dict):
     def __missing__(self, word: bytes) -> int:
         if len(self) >= CACHED_WORDS:
             self.clear()
-        place = self[word] = self.rank.get(hashed(word), SENT_WORDS + form_class(word))
-        return place
+        rank = self[word] = self.rank.get(hashed(word), len(self.rank) + form_class(word) - OWN_CLASSES)
+        return rank
 
 
 def count_words(texts: DataFrame) -> DataFrame:
@@ -96,84 +102,172 @@ def count_words(texts: DataFrame) -> DataFrame:
 
 
 def vocabulary(counts: DataFrame) -> Vocabulary:
-    """What every task gets to know of the counts: a bounded part."""
-    top = counts.orderBy(F.desc("n"), "word").limit(SENT_WORDS).collect()
-    own = [r["word"] for r in top[:OWN_CLASSES]]
-    sums = counts.where(~F.col("word").isin(own)).groupBy("form").agg(F.sum(F.col("n") + SMOOTHING).alias("mass"))
-    whole_of = counts.agg(F.sum("n").alias("n"), F.count("*").alias("v")).first()
-    mass = np.full(CLASSES, SMOOTHING)  # one unseen word for each form
-    mass[:len(own)] = [r["n"] + SMOOTHING for r in top[:OWN_CLASSES]]
-    for r in sums.collect():
-        mass[r["form"]] += r["mass"]
-    return Vocabulary(np.array([r["word"] for r in top], dtype=np.int64), np.array([r["n"] for r in top], dtype=np.int64),
-                      whole_of["n"] or 0, whole_of["v"], mass)
+    """What every task gets to know of the counts: a bounded part.
+
+    A histogram of counts gives the least count to ask for, so no more than ``SENT_WORDS`` rows are fetched.
+    """
+    level = F.floor(F.log2("n") * 16)
+    found, least = 0, None
+    for r in sorted(counts.groupBy(level.alias("level")).count().collect(), reverse=True):
+        found += r["count"]
+        if found > SENT_WORDS:
+            break
+        least = r["level"]
+    top = [] if least is None else sorted(counts.where(level >= least).collect(), key=lambda r: (-r["n"], r["word"]))
+    whole_of = {r["form"]: r for r in counts.groupBy("form").agg(F.sum("n").alias("n"), F.count("*").alias("v")).collect()}
+
+    mass, filled = np.zeros(PLACES), [0] * FORM_CLASSES
+    last = OWN_CLASSES + NAMED * np.arange(FORM_CLASSES) + NAMED - 1
+    mass[last] = SMOOTHING  # one unseen word for each form
+    for form, r in whole_of.items():
+        mass[last[form - OWN_CLASSES]] += r["n"] + SMOOTHING * r["v"]
+    places = np.zeros(len(top), dtype=np.int64)
+    for k, r in enumerate(top):
+        form = r["form"] - OWN_CLASSES
+        places[k] = last[form]
+        if k < OWN_CLASSES:
+            places[k] = k
+        elif min(filled) < NAMED - 1:
+            to = form if filled[form] < NAMED - 1 else filled.index(min(filled))  # a full class sends words to others
+            places[k] = OWN_CLASSES + NAMED * to + filled[to]
+            filled[to] += 1
+        if places[k] != last[form]:
+            mass[places[k]] = r["n"] + SMOOTHING
+            mass[last[form]] -= mass[places[k]]
+    mass[last] = np.maximum(mass[last], SMOOTHING)  # rounding
+    return Vocabulary(np.array([r["word"] for r in top], dtype=np.int64), np.array([r["n"] for r in top], dtype=np.int64), places,
+                      sum(r["n"] for r in whole_of.values()), sum(r["v"] for r in whole_of.values()), mass)
 
 
 def start(mass: np.ndarray) -> dict[str, np.ndarray]:
-    """Small random weights, and output biases at the classes' shares."""
+    """Small random weights, and output biases at the shares of classes, and of places in their class."""
     random = np.random.default_rng(3)
     make = lambda *shape: (random.normal(size=shape) / np.sqrt(shape[0])).astype(np.float32)
-    return {"embed": make(CLASSES, EMBEDDING), "into": make(EMBEDDING, 3 * STATE), "back": make(STATE, 3 * STATE),
-            "gates": np.zeros(3 * STATE, np.float32), "out": make(STATE, CLASSES) * np.float32(0.1),
-            "bias": np.log(mass / mass.sum()).astype(np.float32)}
+    named = mass[OWN_CLASSES:].reshape(FORM_CLASSES, NAMED)
+    classes = np.concatenate([mass[:OWN_CLASSES], named.sum(axis=1)])
+    share = lambda part, total: np.log(np.maximum(part / total, 1e-12)).astype(np.float32)  # a place may have no word
+    within = np.zeros((FORM_CLASSES, STATE + 1, NAMED), np.float32)  # the last row is the bias
+    within[:, STATE] = share(named, named.sum(axis=1, keepdims=True))
+    return {"embed": make(PLACES, EMBEDDING) * np.float32(np.sqrt(PLACES / CLASSES)), "into": make(EMBEDDING, 3 * STATE),
+            "back": make(STATE, 3 * STATE), "gates": np.zeros(3 * STATE, np.float32), "out": make(STATE, CLASSES) * np.float32(0.1),
+            "bias": share(classes, classes.sum()), "within": within}
+
+
+class _Within(NamedTuple):
+    """The words of a window that need a choice within their class, sorted by class."""
+
+    at: np.ndarray  # where they stand
+    place: np.ndarray  # in the class
+    parts: list[tuple[int, int, int]]  # class, and its first and last word
+
+    @classmethod
+    def of(cls, wanted: np.ndarray) -> _Within:
+        at = np.flatnonzero(wanted >= OWN_CLASSES)
+        form, place = np.divmod(wanted[at] - OWN_CLASSES, NAMED)
+        order = np.argsort(form.astype(np.int16), kind="stable")
+        ends = np.cumsum(np.bincount(form, minlength=FORM_CLASSES)).tolist()
+        return cls(at[order], place[order], [(c, a, b) for c, (a, b) in enumerate(zip([0, *ends], ends)) if b > a])
+
+    def scores(self, weights: np.ndarray, states: np.ndarray) -> np.ndarray:
+        out = np.empty((len(self.at), NAMED), states.dtype)
+        for c, a, b in self.parts:
+            np.matmul(states[a:b], weights[c], out=out[a:b])
+        return out
+
+
+def _classes(places: np.ndarray) -> np.ndarray:
+    return np.where(places < OWN_CLASSES, places, OWN_CLASSES + (places - OWN_CLASSES) // NAMED)
 
 
 def _step(net: dict[str, np.ndarray], x: np.ndarray, h: np.ndarray) -> tuple[np.ndarray, ...]:
-    """One step of the gated unit. ``x``: the input's part of the gates."""
-    r = h @ net["back"]
-    gates = r[:, :2 * STATE] + x[:, :2 * STATE]
+    """One step of the gated unit; each column is a text. ``x``: the input's part of the gates."""
+    r = net["back"].T @ h
+    gates = r[:2 * STATE] + x[:2 * STATE]
     np.exp(np.negative(gates, out=gates), out=gates)
     gates += 1
     np.reciprocal(gates, out=gates)
-    keep, reset, new = gates[:, :STATE], gates[:, STATE:], r[:, 2 * STATE:] * gates[:, STATE:]
-    new += x[:, 2 * STATE:]
+    keep, reset, r = gates[:STATE], gates[STATE:], r[2 * STATE:]
+    new = r * reset
+    new += x[2 * STATE:]
     np.tanh(new, out=new)
-    return new + keep * (h - new), keep, reset, new, r[:, 2 * STATE:]
+    after = h - new
+    after *= keep
+    after += new
+    return after, keep, reset, new, r
 
 
 def window_slopes(net: dict[str, np.ndarray], seen: np.ndarray, next_: np.ndarray, fresh: np.ndarray,
                   h: np.ndarray) -> tuple[dict[str, np.ndarray], np.ndarray, float]:
-    """Slopes of the mean loss over one window (steps x streams), the state after it, and the loss.
+    """Slopes of the mean loss over one window (steps x streams), the state after it (a column a stream), and the loss.
 
     ``fresh`` is 0 where a text begins, which clears the state.
     """
     tape, inputs = [], net["embed"][seen]
-    x = inputs @ net["into"] + net["gates"]
+    x = net["into"].T @ inputs.transpose(0, 2, 1) + net["gates"][:, None]
     for t in range(len(seen)):
-        before = h * fresh[t][:, None]
+        before = h * fresh[t]
         h, *parts = _step(net, x[t], before)
         tape.append((before, h, *parts))
-    states = np.ones((next_.size, STATE + 1), h.dtype)  # the last column reads the bias
-    states[:, :STATE] = np.concatenate([s[1] for s in tape])
+    states = np.ones((*next_.shape, STATE + 1), h.dtype)  # the last column reads the bias
+    for t, (_, after, *_) in enumerate(tape):
+        states[t, :, :STATE] = after.T
+    states = states.reshape(next_.size, -1)
     p = states @ np.vstack([net["out"], net["bias"] - net["bias"].max()])  # keeps exp() in range
     np.exp(p, out=p)
-    at, total = (np.arange(next_.size), next_.ravel()), next_.size
+    wanted, total = next_.ravel(), next_.size
+    at = np.arange(total), _classes(wanted)
     sums = p @ np.ones(CLASSES, p.dtype)
     loss = -float(np.log(p[at] / sums).mean())
     p[at] -= sums
     share = (1 / (sums * total))[:, None]  # scales the narrow factors of the products instead of p
     out = (states * share).T @ p
-    above = ((p @ net["out"].T) * share).reshape(*next_.shape, STATE)
-    dx, d_back, dh = np.empty_like(x), np.empty_like(x), np.zeros_like(h)
+    above = (p @ net["out"].T) * share
+
+    inner, d_within = _Within.of(wanted), np.zeros_like(net["within"])
+    own = states[inner.at]
+    q, at = inner.scores(net["within"], own), (np.arange(len(own)), inner.place)
+    np.exp(q, out=q)
+    q /= q.sum(axis=1, keepdims=True)
+    loss -= float(np.log(q[at]).sum()) / total
+    q[at] -= 1
+    q /= total
+    below = np.empty_like(own)
+    for c, a, b in inner.parts:
+        np.matmul(own[a:b].T, q[a:b], out=d_within[c])
+        np.matmul(q[a:b], net["within"][c].T, out=below[a:b])
+    above[inner.at] += below[:, :STATE]
+    above = above.reshape(*next_.shape, STATE).transpose(0, 2, 1).copy()
+    dx, back, dh = np.empty_like(x), np.zeros_like(net["back"]), np.zeros_like(h)
     for t in reversed(range(len(seen))):
         before, _, keep, reset, new, r = tape[t]
-        dh = dh + above[t]
-        d_new = dh * (1 - keep) * (1 - new * new)
-        dx[t, :, :STATE] = dh * (before - new) * keep * (1 - keep)
-        dx[t, :, STATE:2 * STATE] = d_new * r * reset * (1 - reset)
-        dx[t, :, 2 * STATE:] = d_new
-        d_back[t, :, :2 * STATE] = dx[t, :, :2 * STATE]
-        d_back[t, :, 2 * STATE:] = d_new * reset
-        dh = (dh * keep + d_back[t] @ net["back"].T) * fresh[t][:, None]
-    flat = lambda a: a.reshape(total, -1)
-    slopes = {"out": out[:STATE], "bias": out[STATE], "back": np.concatenate([s[0] for s in tape]).T @ flat(d_back),
-              "gates": flat(dx).sum(axis=0), "into": flat(inputs).T @ flat(dx), "embed": np.zeros_like(net["embed"])}
-    np.add.at(slopes["embed"], seen, dx @ net["into"].T)
+        dh += above[t]
+        d_new, d_keep, d_reset = dx[t, 2 * STATE:], dx[t, :STATE], dx[t, STATE:2 * STATE]
+        dh_kept = dh * keep
+        np.subtract(dh, dh_kept, out=d_new)
+        np.subtract(before, new, out=d_keep)
+        d_keep *= d_new
+        d_keep *= keep
+        new *= new
+        d_new *= np.subtract(1, new, out=new)
+        through = dx[t].copy()  # what the state before sees: its part of the new state passes the reset gate
+        through[2 * STATE:] *= reset
+        np.multiply(through[2 * STATE:], r, out=d_reset)
+        d_reset *= np.subtract(1, reset, out=reset)
+        through[STATE:2 * STATE] = d_reset
+        back += before @ through.T
+        dh = net["back"] @ through
+        dh += dh_kept
+        dh *= fresh[t]
+    dx = dx.transpose(0, 2, 1).reshape(total, -1)
+    cells = seen.reshape(-1, 1) * EMBEDDING + np.arange(EMBEDDING)
+    embed = np.bincount(cells.ravel(), (dx @ net["into"].T).ravel(), PLACES * EMBEDDING).astype(h.dtype).reshape(PLACES, -1)
+    slopes = {"out": out[:STATE], "bias": out[STATE], "back": back, "gates": dx.sum(axis=0),
+              "into": inputs.reshape(total, -1).T @ dx, "embed": embed, "within": d_within}
     return slopes, h, loss
 
 
 def train_part(net: dict[str, np.ndarray], texts: list[np.ndarray]) -> dict[str, np.ndarray]:
-    """The weights after one pass over some texts, given as class numbers, by truncated backpropagation."""
+    """The weights after one pass over some texts, given as places, by truncated backpropagation."""
     net, end = {k: v.copy() for k, v in net.items()}, 0
     joined = np.concatenate(texts)
     before = np.concatenate([np.concatenate([[end], t[:-1]]) for t in texts])
@@ -182,40 +276,65 @@ def train_part(net: dict[str, np.ndarray], texts: list[np.ndarray]) -> dict[str,
     steps = -(-len(joined) // STREAMS)
     cut = lambda a: np.resize(a, (STREAMS, steps)).T  # the last stream is filled up from the first words
     seen, next_, fresh = cut(before), cut(joined), cut(fresh)
-    h = np.zeros((STREAMS, STATE), np.float32)
+    h = np.zeros((STATE, STREAMS), np.float32)
     mean, square = ({k: np.zeros_like(v) for k, v in net.items()} for _ in range(2))
     for n, t in enumerate(range(0, steps, WINDOW), 1):
         slopes, h, _ = window_slopes(net, seen[t:t + WINDOW], next_[t:t + WINDOW], fresh[t:t + WINDOW], h)
+        rate = RATE / (1 + n / 200) / (1 - 0.9 ** n) * (1 - 0.99 ** n) ** 0.5
         for k, slope in slopes.items():
-            slope = np.clip(slope, -1, 1)
-            mean[k] += 0.1 * (slope - mean[k])
-            square[k] += 0.01 * (slope * slope - square[k])
-            net[k] -= np.float32(RATE / (1 + n / 200)) * (mean[k] / (1 - 0.9 ** n)) / (np.sqrt(square[k] / (1 - 0.99 ** n)) + 1e-6)
+            np.clip(slope, -1, 1, out=slope)
+            mean[k] *= 0.9
+            mean[k] += 0.1 * slope
+            slope *= slope
+            slope *= 0.01
+            square[k] *= 0.99
+            square[k] += slope
+            np.sqrt(square[k], out=slope)
+            slope += 1e-7
+            np.divide(mean[k], slope, out=slope)
+            slope *= rate
+            net[k] -= slope
     return net
 
 
-def class_scores(net: dict[str, np.ndarray], texts: list[np.ndarray]) -> np.ndarray:
-    """The log10 probability of each text's sequence of classes; the state runs through the whole text."""
+def place_scores(net: dict[str, np.ndarray], texts: list[np.ndarray]) -> np.ndarray:
+    """The log10 probability of each text's sequence of places; the state runs through the whole text."""
     order = sorted(range(len(texts)), key=lambda k: -len(texts[k]))
     out, inputs = np.zeros(len(texts)), net["embed"] @ net["into"] + net["gates"]
     # The bias is one more row, read by a state that is always 1, and shifted so that exp() stays in range.
     output = np.vstack([net["out"], net["bias"] - net["bias"].max()]).astype(np.float32)
+    states = np.ones((OUTPUTS + TOGETHER, STATE + 1), np.float32)
+    wanted, owner = np.empty(len(states), np.int64), np.empty(len(states), np.int64)
+
+    def settle(size: int) -> np.ndarray:
+        """What the words held so far add to each text of this group."""
+        held, places = states[:size], wanted[:size]
+        scores = held @ output
+        logs = scores[np.arange(size), _classes(places)]
+        logs -= np.log(np.exp(scores, out=scores) @ np.ones(CLASSES, np.float32))
+        inner = _Within.of(places)
+        scores = inner.scores(net["within"], held[inner.at])
+        own = scores[np.arange(len(scores)), inner.place]
+        logs[inner.at] += own - np.log(np.exp(scores, out=scores) @ np.ones(NAMED, np.float32))
+        return np.bincount(owner[:size], weights=logs, minlength=TOGETHER)
+
     for first in range(0, len(order), TOGETHER):
         own = order[first:first + TOGETHER]
         lengths = np.array([len(texts[k]) for k in own])
         joined, starts = np.concatenate([texts[k] for k in own]), np.cumsum(lengths) - lengths
-        h, seen, sums = np.zeros((len(own), STATE + 1), np.float32), np.zeros(len(own), np.int64), np.zeros(len(own))
-        h[:, STATE], active, rows = 1, len(own), np.arange(len(own))
-        held = np.empty((len(own), CLASSES), np.float32)
+        h, seen, sums, size = np.zeros((STATE, len(own)), np.float32), np.zeros(len(own), np.int64), np.zeros(TOGETHER), 0
+        active, rows = len(own), np.arange(len(own))
         for t in range(lengths[0]):
             while lengths[active - 1] <= t:
                 active -= 1
-            h[:active, :STATE] = _step(net, inputs[seen[:active]], h[:active, :STATE])[0]
+            h = _step(net, inputs[seen[:active]].T.copy(), h[:, :active])[0]
             seen = joined[starts[:active] + t]
-            logits = np.matmul(h[:active], output, out=held[:active])
-            sums[:active] += logits[rows[:active], seen]
-            sums[:active] -= np.log(np.exp(logits, out=logits).sum(axis=1))
-        out[own] = sums / np.log(10)
+            states[size:size + active, :STATE], wanted[size:size + active], owner[size:size + active] = h.T, seen, rows[:active]
+            size += active
+            if size >= OUTPUTS:
+                sums += settle(size)
+                size = 0
+        out[own] = (sums + settle(size))[:len(own)] / np.log(10)
     return out
 
 
@@ -231,50 +350,51 @@ def scores(docs: DataFrame, held_out: Column) -> DataFrame:
     learned = texts.where("NOT held_out")
     counts = count_words(learned).checkpoint()
     known = vocabulary(counts)
-    forms = {r["word"]: r["form"] for r in counts.orderBy(F.desc("n"), "word").limit(SENT_WORDS).collect()}
-    classes = np.concatenate([[k if k < OWN_CLASSES else forms[h] for k, h in enumerate(known.hashes.tolist())],
-                              np.zeros(SENT_WORDS - len(known.hashes)), np.arange(CLASSES)]).astype(np.int64)
-    own_log = np.zeros(len(classes))
-    own_log[:len(known.counts)] = np.log10(known.counts + SMOOTHING)
-    class_log = np.log10(known.class_mass)
-    net = start(known.class_mass)
+    sent = len(known.hashes)
+    places = np.concatenate([known.places, OWN_CLASSES + NAMED * np.arange(FORM_CLASSES) + NAMED - 1])  # by rank
+    own_log = np.concatenate([np.log10(known.counts + SMOOTHING), np.zeros(FORM_CLASSES)])
+    place_log = np.log10(np.maximum(known.mass, SMOOTHING))
+    net = start(known.mass)
 
     for turn in range(ROUNDS):
         def train(batches: Iterator[pd.DataFrame], net=net) -> Iterator[pd.DataFrame]:
-            places = _Places(known)
+            ranks, size = _Ranks(known), 0
             for batch in batches:
-                rows = [classes[np.fromiter(map(places.__getitem__, w), np.int64, len(w))] for w in map(words, batch["text"])]
+                rows = [places[np.fromiter(map(ranks.__getitem__, w), np.int64, len(w))] for w in map(words, batch["text"])]
                 if rows:
-                    after, size = train_part(net, rows), sum(map(len, rows))
-                    flat = np.concatenate([after[k].ravel() for k in sorted(after)]).astype(float)
-                    yield pd.DataFrame({"at": np.arange(len(flat)), "value": flat * size, "size": size})
+                    net, size = train_part(net, rows), size + sum(map(len, rows))
+            if size:
+                flat = np.concatenate([net[k].ravel() for k in sorted(net)]).astype(float)
+                yield pd.DataFrame({"weights": [flat * size], "size": [size]})
 
         part = learned.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(ROUNDS)) == turn)
-        means = part.select("text").mapInPandas(train, "at int, value double, size bigint").groupBy("at").agg(
-            (F.sum("value") / F.sum("size")).alias("value")).orderBy("at").collect()  # one row a weight
+        trained = part.select("text").mapInPandas(train, "weights array<double>, size bigint")
+        means = trained.select("size", F.posexplode("weights").alias("at", "value")).groupBy("at").agg(
+            (F.sum("value") / F.sum("size")).alias("value")).collect()  # one row a weight
         if means:
-            flat, first, after = np.array([r["value"] for r in means], dtype=np.float32), 0, {}
+            flat, first, after = np.empty(len(means), dtype=np.float32), 0, {}
+            flat[[r["at"] for r in means]] = [r["value"] for r in means]
             for k in sorted(net):
                 after[k] = flat[first:first + net[k].size].reshape(net[k].shape)
                 first += net[k].size
             net = after
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        places = _Places(known)
+        ranks = _Ranks(known)
         for batch in batches:
             rows, rare, fixed, base, common = [], [], [], [], []
             for found in map(words, batch["text"]):
-                at = np.fromiter(map(places.__getitem__, found), np.int64, len(found))
-                own = classes[at]
+                at = np.fromiter(map(ranks.__getitem__, found), np.int64, len(found))
+                own, logs = places[at], own_log[at]
                 rows.append(own)
-                rare.append([hashed(found[k]) for k in np.flatnonzero(at >= SENT_WORDS)])
-                grouped = own >= OWN_CLASSES
-                fixed.append(own_log[at[grouped]].sum() - class_log[own[grouped]].sum())
-                base.append(own_log[at].sum())
+                rare.append([hashed(found[k]) for k in np.flatnonzero(at >= sent)])
+                fixed.append(-place_log[own].sum())
+                base.append(logs.sum())
                 common.append(len(at) - len(rare[-1]))
+            base = np.array(base)
             yield pd.DataFrame({"doc_id": batch["doc_id"], "held_out": batch["held_out"], "row": batch["row"],
                                 "n_tokens": [len(r) for r in rows], "common": common, "rare": rare, "base": base,
-                                "model": class_scores(net, rows) + np.array(fixed)})
+                                "model": place_scores(net, rows) + base + np.array(fixed)})
 
     scored = texts.withColumn("row", F.monotonically_increasing_id()).mapInPandas(
         score, "doc_id bigint, held_out boolean, row bigint, n_tokens bigint, common bigint, rare array<bigint>, "

@@ -113,13 +113,14 @@ def test_messages_on_a_tree_give_exact_marginals():
 
 
 def test_slopes_of_the_recurrent_network():
-    net = {k: v.astype(float) for k, v in language_model.start(np.ones(language_model.CLASSES)).items()}
+    net = {k: v.astype(float) for k, v in language_model.start(np.ones(language_model.PLACES)).items()}
     draw = np.random.default_rng(1)
-    seen, after = draw.integers(0, 9, (2, 4, 3))
-    fresh, h = np.ones((4, 3)), draw.normal(size=(3, language_model.STATE))
+    seen, after = draw.integers(70, 90, (2, 4, 3))  # some words need a choice within their class
+    fresh, h = np.ones((4, 3)), draw.normal(size=(language_model.STATE, 3))
     fresh[2, 1] = 0
     slopes, _, _ = language_model.window_slopes(net, seen, after, fresh, h)
-    for name, at in (("back", (3, 40)), ("back", (5, 70)), ("into", (2, 5)), ("embed", (int(seen[1, 0]), 3)), ("out", (4, 2)), ("gates", (66,))):
+    for name, at in (("back", (3, 40)), ("back", (5, 70)), ("into", (2, 5)), ("embed", (int(seen[1, 0]), 3)), ("out", (4, 2)), ("gates", (66,)),
+                     ("within", (0, 3, 2)), ("bias", (75,))):
         loss = []
         for change in (1e-5, -1e-5):
             moved = {k: v.copy() for k, v in net.items()}
