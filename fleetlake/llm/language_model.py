@@ -34,6 +34,7 @@ FORM_CLASSES = 53  # classes of all other words
 CLASSES = OWN_CLASSES + FORM_CLASSES
 NAMED = 40  # places in such a class: its most frequent words, and the last place for all others
 PLACES = OWN_CLASSES + FORM_CLASSES * NAMED
+PLACE_TYPE = np.int16  # in stored texts
 SMOOTHING = 0.1
 END = b""  # closes every text; no word is empty
 STATE, EMBEDDING = 32, 16
@@ -347,28 +348,43 @@ def scores(docs: DataFrame, held_out: Column) -> DataFrame:
     checkpoint_root(docs.sparkSession)
     ship_package()
     texts = docs.select("doc_id", whole(F.col("text")).alias("text"), held_out.alias("held_out"))
-    learned = texts.where("NOT held_out")
-    counts = count_words(learned).checkpoint()
+    counts = count_words(texts.where("NOT held_out")).checkpoint()
     known = vocabulary(counts)
     sent = len(known.hashes)
     places = np.concatenate([known.places, OWN_CLASSES + NAMED * np.arange(FORM_CLASSES) + NAMED - 1])  # by rank
     own_log = np.concatenate([np.log10(known.counts + SMOOTHING), np.zeros(FORM_CLASSES)])
     place_log = np.log10(np.maximum(known.mass, SMOOTHING))
-    net = start(known.mass)
 
+    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        ranks = _Ranks(known)
+        for batch in batches:
+            rows = []
+            for found in map(words, batch["text"]):
+                at = np.fromiter(map(ranks.__getitem__, found), np.int64, len(found))
+                own, base = places[at], own_log[at].sum()
+                rare = [hashed(found[k]) for k in np.flatnonzero(at >= sent)]
+                rows.append((own.astype(PLACE_TYPE).tobytes(), len(at), len(at) - len(rare), rare, base, base - place_log[own].sum()))
+            out = pd.DataFrame(rows, columns=["places", "n_tokens", "common", "rare", "base", "in_place"])
+            yield pd.concat([batch[["doc_id", "held_out", "row"]].reset_index(drop=True), out], axis=1)
+
+    encoded = texts.withColumn("row", F.monotonically_increasing_id()).mapInPandas(
+        encode, "doc_id bigint, held_out boolean, row bigint, places binary, n_tokens bigint, common bigint, rare array<bigint>, "
+                "base double, in_place double").checkpoint()
+    read = lambda column: [np.frombuffer(b, PLACE_TYPE).astype(np.int64) for b in column]
+
+    net = start(known.mass)
     for turn in range(ROUNDS):
         def train(batches: Iterator[pd.DataFrame], net=net) -> Iterator[pd.DataFrame]:
-            ranks, size = _Ranks(known), 0
+            size = 0
             for batch in batches:
-                rows = [places[np.fromiter(map(ranks.__getitem__, w), np.int64, len(w))] for w in map(words, batch["text"])]
-                if rows:
-                    net, size = train_part(net, rows), size + sum(map(len, rows))
+                if len(batch):
+                    net, size = train_part(net, read(batch["places"])), size + int(batch["n_tokens"].sum())
             if size:
                 flat = np.concatenate([net[k].ravel() for k in sorted(net)]).astype(float)
                 yield pd.DataFrame({"weights": [flat * size], "size": [size]})
 
-        part = learned.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(ROUNDS)) == turn)
-        trained = part.select("text").mapInPandas(train, "weights array<double>, size bigint")
+        part = encoded.where("NOT held_out").where(F.pmod(F.xxhash64("doc_id", "places"), F.lit(ROUNDS)) == turn)
+        trained = part.select("places", "n_tokens").mapInPandas(train, "weights array<double>, size bigint")
         means = trained.select("size", F.posexplode("weights").alias("at", "value")).groupBy("at").agg(
             (F.sum("value") / F.sum("size")).alias("value")).collect()  # one row a weight
         if means:
@@ -380,26 +396,14 @@ def scores(docs: DataFrame, held_out: Column) -> DataFrame:
             net = after
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        ranks = _Ranks(known)
         for batch in batches:
-            rows, rare, fixed, base, common = [], [], [], [], []
-            for found in map(words, batch["text"]):
-                at = np.fromiter(map(ranks.__getitem__, found), np.int64, len(found))
-                own, logs = places[at], own_log[at]
-                rows.append(own)
-                rare.append([hashed(found[k]) for k in np.flatnonzero(at >= sent)])
-                fixed.append(-place_log[own].sum())
-                base.append(logs.sum())
-                common.append(len(at) - len(rare[-1]))
-            base = np.array(base)
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "held_out": batch["held_out"], "row": batch["row"],
-                                "n_tokens": [len(r) for r in rows], "common": common, "rare": rare, "base": base,
-                                "model": place_scores(net, rows) + base + np.array(fixed)})
-
-    scored = texts.withColumn("row", F.monotonically_increasing_id()).mapInPandas(
-        score, "doc_id bigint, held_out boolean, row bigint, n_tokens bigint, common bigint, rare array<bigint>, "
-               "base double, model double").checkpoint()
-    rare = scored.select("row", F.explode("rare").alias("word")).join(counts.select("word", "n"), "word", "left")
+            yield pd.DataFrame({"row": batch["row"], "doc_id": batch["doc_id"], "held_out": batch["held_out"],
+                                "n_tokens": batch["n_tokens"], "common": batch["common"], "base": batch["base"],
+                                "model": place_scores(net, read(batch["places"])) + batch["in_place"]})
+
+    scored = encoded.drop("rare").mapInPandas(score, "row bigint, doc_id bigint, held_out boolean, n_tokens bigint, common bigint, "
+                                                     "base double, model double")
+    rare = encoded.select("row", F.explode("rare").alias("word")).join(counts.select("word", "n"), "word", "left")
     rare = rare.groupBy("row").agg(F.count("n").alias("known"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + SMOOTHING)).alias("log"))
     mass = float(np.log10(known.total + SMOOTHING * (known.distinct + 1)))
     log = F.coalesce("log", F.lit(0.0))
