@@ -26,12 +26,11 @@ def with_interval(df: DataFrame, width_seconds: int = DEFAULT_WIDTH_SECONDS) ->
 def join_companies(events: DataFrame, companies: DataFrame) -> DataFrame:
     """Left join of events to the company set on the exact id.
 
-    The company side holds one row per id and is far smaller than the events, so Spark
-    broadcasts it when its measured size is below the broadcast threshold and falls back to a
-    shuffle join (with AQE's skew split for a hot carrier) otherwise.
+    The company side holds an id and a time for each company, about 100 bytes, so it is broadcast. Left to its
+    estimates, Spark may shuffle all event lines for this join.
     """
     c = companies.select(F.col("company_id").alias("_c_id"), F.col("created_at").alias("company_created_at"))
-    return events.join(c, events["company_id"] == c["_c_id"], "left")
+    return events.join(F.broadcast(c), events["company_id"] == c["_c_id"], "left")
 
 
 def company_reasons(known: Column, created_at: Column, start: Column) -> list[Column]:

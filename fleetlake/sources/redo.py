@@ -2,10 +2,10 @@
 
 Spark replaces one table after the other, and the hours of a table one by one. A job that stops in between
 leaves rows in no table at all. So the new content of all touched hours is first stored as a whole, beside
-the first table. Only then are the tables written, and the next call writes them again if that was not
-finished. Doing so twice gives the same tables. One job at a time may write to the same tables.
+the first table. Only then are the old hours emptied and the stored files moved to their tables, and the next
+call goes on where that was not finished. One job at a time may write to the same tables.
 
-Tables are Parquet by ``date`` and ``hour``. An hour that is left without rows holds one row of nulls.
+Tables are Parquet by ``date`` and ``hour``. An hour that was replaced also holds one row of nulls.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from fleetlake.sources.tables import path_exists
 
 FOLDER = "_redo"  # Spark skips names with a leading underscore when it reads the table around it
+NO_VALUE = "__HIVE_DEFAULT_PARTITION__"  # Spark's folder name for a null
 Hour = tuple[dt.date | None, int | None]
 
 
@@ -37,45 +38,66 @@ def _put(spark: SparkSession, path: str, text: str = "") -> None:
     out.close()
 
 
-def replace_hours(rows: DataFrame, hours: list[Hour], home: str, targets: dict[str, tuple[str, list[str]]]) -> Counter:
+def _folder(hour: Hour) -> str:
+    """The folder of an hour below its table, as Spark names it."""
+    return "/".join(f"{name}={NO_VALUE if value is None else value}" for name, value in zip(("date", "hour"), hour))
+
+
+def replace_hours(rows: DataFrame, hours: list[Hour], home: str, targets: dict[str, str], kept: tuple[str, ...] = ()) -> Counter:
     """Replaces ``hours`` of every target by the ``rows`` whose ``target`` column names it.
 
-    ``targets`` maps a name to the table's path and columns. The target ``changes`` is a log instead of a
-    table by hours: its rows, if there are any, are added in a folder of their own.
+    ``targets`` maps names to table paths. Targets named in ``kept`` keep the rows they have. The target ``changes``
+    is a log instead of a table by hours: its rows are added in a folder of their own, with ``note`` as ``change``.
     ``home`` is the folder that keeps the stored content. Returns how many rows each ``(target, note)`` has.
     """
     spark, run = rows.sparkSession, f"{home.rstrip('/')}/{FOLDER}/{uuid.uuid4().hex}"
-    rows.write.parquet(f"{run}/rows")
-    sizes = spark.read.parquet(f"{run}/rows").groupBy("target", "note", "date", "hour").count().collect()
+    parts = ("target", "note", "date", "hour")
+    rows.write.option("compression", "zstd").partitionBy(*parts).parquet(f"{run}/rows")
+    sizes = spark.read.schema("target string, note string").parquet(f"{run}/rows").groupBy("target", "note").count().collect()
+    columns = [(f.name, f.dataType.simpleString()) for f in rows.schema if f.name not in parts]
     plan = []
-    for name, (path, columns) in targets.items():
-        filled = {(r["date"], r["hour"]) for r in sizes if r["target"] == name}
-        emptied = [(date and date.isoformat(), hour) for date, hour in hours if (date, hour) not in filled]
-        if name != "changes" or filled:
-            plan.append({"target": name, "path": path, "columns": columns, "emptied": emptied})
+    for name, path in targets.items():
+        old = [] if name == "changes" or name in kept else [h for h in hours if path_exists(spark, f"{path}/{_folder(h)}")]
+        plan.append({"target": name, "path": path, "columns": columns, "old": [(date and date.isoformat(), hour) for date, hour in old]})
     _put(spark, f"{run}/plan.json", json.dumps(plan))
     _put(spark, f"{run}/ready")
     _write_targets(spark, run, plan)
     _put(spark, f"{run}.done")
     files, own = _store(spark, run)
     files.delete(own, True)  # written above, by this very call
-    counts = Counter()
-    for r in sizes:
-        counts[r["target"], r["note"]] += r["count"]
-    return counts
+    return Counter({(r["target"], r["note"]): r["count"] for r in sizes})
 
 
 def _write_targets(spark: SparkSession, run: str, plan: list[dict]) -> None:
     for part in plan:
-        rows = spark.read.parquet(f"{run}/rows").where(F.col("target") == part["target"]).select(*part["columns"])
-        if part["target"] == "changes":
-            rows.write.mode("overwrite").parquet(f"{part['path']}/run={run.rsplit('/', 1)[1]}")
-            continue
-        if part["emptied"]:
-            emptied = [(date and dt.date.fromisoformat(date), hour) for date, hour in part["emptied"]]
-            rows = rows.unionByName(spark.createDataFrame(emptied, "date date, hour int"), allowMissingColumns=True)
-        (rows.hint("rebalance", "date", "hour").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("date", "hour").parquet(part["path"]))
+        emptied = f"{run}/emptied-{part['target']}"
+        if part["old"] and not path_exists(spark, emptied):
+            old = spark.createDataFrame([(date and dt.date.fromisoformat(date), hour) for date, hour in part["old"]], "date date, hour int")
+            (old.select(*[F.lit(None).cast(kind).alias(name) for name, kind in part["columns"]], "date", "hour").coalesce(1)
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date", "hour").parquet(part["path"]))
+            _put(spark, emptied)
+        _move(spark, f"{run}/rows/target={part['target']}", part["path"], run.rsplit("/", 1)[1] if part["target"] == "changes" else None)
+
+
+def _move(spark: SparkSession, stored: str, table: str, log: str | None) -> None:
+    """Moves the stored files of a target to its table, or below ``run=<log>``. Files that were moved before are left alone."""
+    if not path_exists(spark, stored):
+        return
+    files, own = _store(spark, stored)
+    found = files.listFiles(own, True)
+    moves = []
+    while found.hasNext():
+        file = found.next().getPath()
+        note, date, hour, name = file.toString().rsplit("/", 4)[1:]
+        folder = f"{date}/{hour}" if log is None else f"run={log}/{note.replace('note=', 'change=', 1)}/{date}/{hour}"
+        # A task gives its files of several notes the same name.
+        moves.append((file, f"{table.rstrip('/')}/{folder}", f"{note.partition('=')[2]}-{name}"))
+    for folder in {folder for _, folder, _ in moves}:
+        files.mkdirs(_store(spark, folder)[1])
+    for file, folder, name in moves:
+        place = _store(spark, f"{folder}/{name}")[1]
+        if not files.rename(file, place) and not files.exists(place):
+            raise OSError(f"could not move {file.toString()} to {folder}")
 
 
 def finish_interrupted(spark: SparkSession, home: str) -> int:

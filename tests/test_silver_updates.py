@@ -1,11 +1,15 @@
 """Updates of stored silver: batches over an hour's end, interrupted writes, changes, repairs, late companies."""
 
+import pathlib
+
 import pytest
 from pyspark.sql import functions as F
 
 from fleetlake.operators import silver as S
 from fleetlake.operators.silver import read_changes, read_quarantine, read_silver, write_silver
 from fleetlake.sources import redo
+from fleetlake.plans import streams
+from fleetlake.plans.silver import quality_examples
 from tests.rows import company, event, event_path, lines
 
 OLD, NEW = "20240101T125000Z", "20240101T130500Z"  # the first batch ends at 13:05
@@ -118,3 +122,18 @@ def test_late_companies_release_their_lines(spark, work):
 def test_a_session_without_a_checkpoint_folder_gets_one(spark):
     from fleetlake.session import checkpoint_root, scratch_dir
     assert scratch_dir(spark, "x").startswith(checkpoint_root(spark)) and spark.range(3).checkpoint().select(F.sum("id")).first()[0] == 3
+
+
+def _shuffles(df):
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+
+def test_lines_are_shuffled_once_on_their_way_to_silver(spark, work, monkeypatch):
+    seen, replace_hours = [], S.replace_hours
+    monkeypatch.setattr(S, "replace_hours", lambda rows, *args: seen.append(_shuffles(rows)) or replace_hours(rows, *args))
+    texts = [(event_path(NEW), event(f"e{k}", timestamp=f"2024-01-01T13:{k:02d}:00Z")) for k in range(5, 15)]
+    companies = _companies(spark).coalesce(1)
+    no_companies = _shuffles(S.first_valid_companies(S.company_bronze(companies)))
+    write_silver(lines(spark, texts), companies, *_stores(work))
+    assert seen == [no_companies + 1] and len(_ids(read_silver(spark, f"{work}/silver"))) == 10
+    assert not list(pathlib.Path(work).glob("*/_redo/*/rows"))  # moved to the tables, not copied
