@@ -137,3 +137,11 @@ def test_lines_are_shuffled_once_on_their_way_to_silver(spark, work, monkeypatch
     write_silver(lines(spark, texts), companies, *_stores(work))
     assert seen == [no_companies + 1] and len(_ids(read_silver(spark, f"{work}/silver"))) == 10
     assert not list(pathlib.Path(work).glob("*/_redo/*/rows"))  # moved to the tables, not copied
+
+
+def test_recovery_leaves_the_stored_silver_files_alone(spark, work):
+    texts = [event("plain", timestamp="2024-01-01T13:06:00Z"), event("zoneless", timestamp="2024-01-01T13:07:00")]
+    write_silver(lines(spark, [(event_path(NEW), t) for t in texts]), _companies(spark), *_stores(work))
+    before = set(pathlib.Path(work, "silver").rglob("*.parquet"))
+    S.recover_quarantined(spark, *_stores(work), f"{work}/found")
+    assert before < set(pathlib.Path(work, "silver").rglob("*.parquet")) and _ids(read_silver(spark, f"{work}/silver")) == ["plain", "zoneless"]
