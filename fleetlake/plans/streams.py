@@ -1,7 +1,8 @@
 """Streaming jobs over the stored tables, run to completion and read back.
 
 Each job reads a stored table as a stream (``availableNow``), writes below a fresh folder in the
-shared checkpoint root, and returns the final result. The same functions of
+shared checkpoint root, and returns the final result. A micro-batch takes all files that have landed, so that
+every core has lines to check and an hour of silver is written once. The same functions of
 :mod:`fleetlake.streaming.jobs` run unbounded against a live landing zone.
 """
 
@@ -32,7 +33,7 @@ def stream_quality_metrics(spark: SparkSession, folder: str) -> DataFrame:
 def stream_to_silver(spark: SparkSession, folder: str) -> DataFrame:
     """Silver rows produced by the streaming ingestion of the event lines."""
     work = scratch_dir(spark, "silver-stream")
-    q = jobs.start_silver(jobs.read_line_stream(spark, _table_path(folder, "event_lines"), 1),
+    q = jobs.start_silver(jobs.read_line_stream(spark, _table_path(folder, "event_lines")),
                           tables.company_lines(spark, folder), f"{work}/silver", f"{work}/quarantine",
                           f"{work}/metrics", f"{work}/checkpoint")
     q.awaitTermination()

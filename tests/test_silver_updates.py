@@ -145,3 +145,19 @@ def test_recovery_leaves_the_stored_silver_files_alone(spark, work):
     before = set(pathlib.Path(work, "silver").rglob("*.parquet"))
     S.recover_quarantined(spark, *_stores(work), f"{work}/found")
     assert before < set(pathlib.Path(work, "silver").rglob("*.parquet")) and _ids(read_silver(spark, f"{work}/silver")) == ["plain", "zoneless"]
+
+
+@pytest.fixture()
+def landed(spark, work):
+    """A folder of stored tables with event lines in three files."""
+    _companies(spark).write.parquet(f"{work}/company_lines.parquet")
+    for k in range(3):
+        lines(spark, [(event_path(NEW), event(f"e{k}", timestamp=f"2024-01-01T13:0{k + 6}:00Z")), (event_path(NEW), "{cut")],
+              first_id=10 * k).coalesce(1).write.mode("append").parquet(f"{work}/event_lines.parquet")
+    return work
+
+
+def test_files_that_have_landed_go_to_silver_in_one_micro_batch(spark, landed, monkeypatch):
+    monkeypatch.setattr(streams, "scratch_dir", lambda spark, name: f"{landed}/{name}")
+    assert streams.stream_to_silver(spark, landed).count() == 3
+    assert [p.name for p in pathlib.Path(landed, "silver-stream/metrics").iterdir()] == ["epoch=0"]
