@@ -23,7 +23,7 @@ def _table_path(folder: str, name: str) -> str:
 def stream_quality_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Row and corrupt counts per feed and batch from the event lines read as a stream."""
     work = scratch_dir(spark, "quality-stream")
-    q = jobs.start_quality_metrics(jobs.read_line_stream(spark, _table_path(folder, "event_lines"), 1),
+    q = jobs.start_quality_metrics(jobs.read_line_stream(spark, _table_path(folder, "event_lines")),
                                    f"{work}/sink", f"{work}/checkpoint")
     q.awaitTermination()
     return jobs.read_quality_metrics(spark, f"{work}/sink").select(

@@ -161,3 +161,9 @@ def test_files_that_have_landed_go_to_silver_in_one_micro_batch(spark, landed, m
     monkeypatch.setattr(streams, "scratch_dir", lambda spark, name: f"{landed}/{name}")
     assert streams.stream_to_silver(spark, landed).count() == 3
     assert [p.name for p in pathlib.Path(landed, "silver-stream/metrics").iterdir()] == ["epoch=0"]
+
+
+def test_files_that_have_landed_are_counted_in_one_micro_batch(spark, landed, monkeypatch):
+    monkeypatch.setattr(streams, "scratch_dir", lambda spark, name: f"{landed}/{name}")
+    assert [(r["row_count"], r["corrupt_count"]) for r in streams.stream_quality_metrics(spark, landed).collect()] == [(6, 3)]
+    assert [p.name for p in pathlib.Path(landed, "quality-stream/sink").iterdir()] == ["slot-0"]
