@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window, functions as F
 
 from fleetlake.functions import jsonfields as J
 from fleetlake.functions.arrays import string_set
+from fleetlake.operators.companies import company_bronze
+from fleetlake.operators.silver import event_checks
 from fleetlake.sources.bronze import kind_col
 
 
@@ -43,16 +47,21 @@ def quarantine_summary(classified: DataFrame) -> DataFrame:
             .select("feed", "reason", "lines", F.round(F.col("lines") / F.col("_all"), 4).alias("share")))
 
 
-def quality_examples(events: DataFrame, companies: DataFrame) -> DataFrame:
-    """The lowest-``line_id`` clean and corrupt line of each entity, with its flags."""
-    def firsts(df: DataFrame, entity: str) -> DataFrame:
-        cls = F.when(F.col("quality_is_valid"), F.lit("clean")).otherwise(F.lit("corrupt"))
+def quality_examples(event_lines: DataFrame, company_lines: DataFrame) -> DataFrame:
+    """The lowest-``line_id`` clean and corrupt line of each entity, with its flags.
+
+    The ids are found first, as an aggregate of numbers needs no sort of the lines. Only lines with these ids are
+    then looked at for their text.
+    """
+    cls = F.when(F.size("quality_flags") == 0, F.lit("clean")).otherwise(F.lit("corrupt")).alias("class")
+
+    def firsts(lines: DataFrame, checks: Callable[[DataFrame], DataFrame], entity: str) -> DataFrame:
+        ids = checks(lines).groupBy(cls).agg(F.min("line_id").alias("line_id")).select("line_id")
         best = F.min_by(F.struct("line_id", "line", "quality_flags"), F.col("line_id"))
-        return (df.withColumn("quality_is_valid", F.size("quality_flags") == 0)
-                .groupBy(cls.alias("class")).agg(best.alias("b"))
+        return (checks(lines.join(F.broadcast(ids), "line_id", "left_semi")).groupBy(cls).agg(best.alias("b"))
                 .select(F.lit(entity).alias("entity"), "class", F.col("b.line_id").alias("line_id"),
                         F.col("b.line").alias("line"), F.col("b.quality_flags").alias("flags")))
-    return firsts(events, "event").unionByName(firsts(companies, "company"))
+    return firsts(event_lines, event_checks, "event").unionByName(firsts(company_lines, company_bronze, "company"))
 
 
 def _count_kind(field: str, k: str):

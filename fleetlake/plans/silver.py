@@ -5,9 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from fleetlake.operators import quality as Q
-from fleetlake.operators.companies import company_bronze
-from fleetlake.operators.silver import (assess_events, classify, event_checks, read_quarantine, read_silver, silver_rows,
-                                        write_silver)
+from fleetlake.operators.silver import assess_events, classify, read_quarantine, read_silver, silver_rows, write_silver
 from fleetlake.session import scratch_dir
 from fleetlake.sources import tables
 
@@ -59,9 +57,7 @@ def company_daily_volume(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_examples(spark: SparkSession, folder: str) -> DataFrame:
     """First clean and first corrupt line of events and companies."""
-    ev = event_checks(tables.event_lines(spark, folder))
-    co = company_bronze(tables.company_lines(spark, folder))
-    return Q.quality_examples(ev, co)
+    return Q.quality_examples(tables.event_lines(spark, folder), tables.company_lines(spark, folder))
 
 
 def silver_freshness(spark: SparkSession, folder: str) -> DataFrame:

@@ -167,3 +167,10 @@ def test_files_that_have_landed_are_counted_in_one_micro_batch(spark, landed, mo
     monkeypatch.setattr(streams, "scratch_dir", lambda spark, name: f"{landed}/{name}")
     assert [(r["row_count"], r["corrupt_count"]) for r in streams.stream_quality_metrics(spark, landed).collect()] == [(6, 3)]
     assert [p.name for p in pathlib.Path(landed, "quality-stream/sink").iterdir()] == ["slot-0"]
+
+
+def test_examples_are_found_without_a_sort_of_all_lines(spark, landed):
+    found = quality_examples(spark, landed)
+    assert {(r["entity"], r["class"], r["line_id"]) for r in found.collect()} == {
+        ("event", "clean", 0), ("event", "corrupt", 1), ("company", "clean", 900)}
+    assert found._jdf.queryExecution().executedPlan().toString().count("LeftSemi") >= 2
