@@ -43,10 +43,12 @@ def _folder(hour: Hour) -> str:
     return "/".join(f"{name}={NO_VALUE if value is None else value}" for name, value in zip(("date", "hour"), hour))
 
 
-def replace_hours(rows: DataFrame, hours: list[Hour], home: str, targets: dict[str, str], kept: tuple[str, ...] = ()) -> Counter:
+def replace_hours(rows: DataFrame, hours: list[Hour], home: str, targets: dict[str, str],
+                  emptied: dict[str, list[Hour]] | None = None) -> Counter:
     """Replaces ``hours`` of every target by the ``rows`` whose ``target`` column names it.
 
-    ``targets`` maps names to table paths. Targets named in ``kept`` keep the rows they have. The target ``changes``
+    ``targets`` maps names to table paths. A target named in ``emptied`` loses its rows in these hours alone, and only
+    gets more rows in others. The target ``changes``
     is a log instead of a table by hours: its rows are added in a folder of their own, with ``note`` as ``change``.
     ``home`` is the folder that keeps the stored content. Returns how many rows each ``(target, note)`` has.
     """
@@ -57,7 +59,7 @@ def replace_hours(rows: DataFrame, hours: list[Hour], home: str, targets: dict[s
     columns = [(f.name, f.dataType.simpleString()) for f in rows.schema if f.name not in parts]
     plan = []
     for name, path in targets.items():
-        old = [] if name == "changes" or name in kept else [h for h in hours if path_exists(spark, f"{path}/{_folder(h)}")]
+        old = [] if name == "changes" else [h for h in (emptied or {}).get(name, hours) if path_exists(spark, f"{path}/{_folder(h)}")]
         plan.append({"target": name, "path": path, "columns": columns, "old": [(date and date.isoformat(), hour) for date, hour in old]})
     _put(spark, f"{run}/plan.json", json.dumps(plan))
     _put(spark, f"{run}/ready")

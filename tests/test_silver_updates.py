@@ -119,6 +119,23 @@ def test_late_companies_release_their_lines(spark, work):
             1: ["duplicate"], 3: ["invalid_enum:event_type"], 4: ["not_onboarded"]}
 
 
+def test_late_companies_leave_silver_files_of_other_hours_alone(spark, work):
+    """Only the hour from 13:00 has a stored row that a late line displaces."""
+    at = "2024-01-01T%s:00Z"
+    texts = [(event_path(NEW), event("b", timestamp=at % "13:06")), (event_path(NEW), event("a", company_id="late", timestamp=at % "13:06")),
+             (event_path(OLD), event("kept", timestamp=at % "12:55")), (event_path(OLD), event("kept-dup", timestamp=at % "12:55")),
+             (event_path(OLD), event("y", company_id="late", timestamp=at % "12:56")),
+             (event_path(OLD), event("x", company_id="late", timestamp=at % "12:56"))]
+    write_silver(lines(spark, texts), _companies(spark), *_stores(work))
+    before = set(pathlib.Path(work, "silver").rglob("hour=12/*.parquet"))
+    S.admit_late_companies(_companies(spark, company("late", created_at="2024-01-01T00:00:00Z")), *_stores(work), f"{work}/changes")
+    assert before and before < set(pathlib.Path(work, "silver").rglob("hour=12/*.parquet"))
+    assert _ids(read_silver(spark, f"{work}/silver")) == ["a", "kept", "x"]
+    assert {r["line_id"]: r["reasons"] for r in read_quarantine(spark, f"{work}/quarantine").collect()} == dict.fromkeys((1, 4, 5), ["duplicate"])
+    changes = read_changes(spark, f"{work}/changes").select("change", "event_id", "replaced_event_id").collect()
+    assert {tuple(r) for r in changes} == {("update", "a", "b"), ("insert", "x", None)}
+
+
 def test_a_session_without_a_checkpoint_folder_gets_one(spark):
     from fleetlake.session import checkpoint_root, scratch_dir
     assert scratch_dir(spark, "x").startswith(checkpoint_root(spark)) and spark.range(3).checkpoint().select(F.sum("id")).first()[0] == 3
