@@ -27,7 +27,7 @@ from fleetlake.llm.workers import ship_package
 # How the vocabulary's words are told apart before merging: contractions, letters, digits, other
 # signs, each with one leading space, and white space.
 WORD_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-CACHED_FRAGMENTS = 1 << 19  # per worker process; emptied when full
+CACHED_FRAGMENTS = 1 << 17  # per worker process; emptied when full
 CACHED_LENGTH = 64  # bytes; longer fragments hardly repeat
 ID_BYTES = 4
 

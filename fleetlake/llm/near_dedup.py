@@ -31,7 +31,7 @@ BAND_PERMUTATIONS = 3  # each gives two values to the band's key
 FIRST_PARTNERS = 4  # different texts that the members of one group are first compared with
 BLOCK_SETS = 2_048  # members of a group compared in one block
 TASK_SETS = 2_000  # sets that one call of the comparison holds, about
-CACHED_WORDS = 1 << 19
+CACHED_WORDS = 1 << 16  # per worker process; a larger table is no faster, as it outgrows the processor's cache
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
