@@ -1,9 +1,12 @@
 """Lenient and strict checks of event and company lines on hand-written edge rows."""
 
 import datetime as dt
+import json
 
 from pyspark.sql import functions as F
 
+from fleetlake.contracts import EVENT
+from fleetlake.functions.jsonfields import plain_strings
 from fleetlake.operators.companies import company_bronze
 from fleetlake.operators.silver import event_checks
 from fleetlake.sources.bronze import read_event_bronze
@@ -103,3 +106,22 @@ def test_only_whole_single_objects_are_records(spark):
              ' {"event_id": "} x"} ', '{}']
     found = read_event_bronze(lines(spark, texts)).collect()
     assert sorted((r["line_id"], r["event_id"]) for r in found) == [(5, "} x"), (6, None)]
+
+
+def test_only_plain_records_are_read_at_once(spark):
+    text = lambda record: json.dumps(record, separators=(",", ":"))
+    clean = text(event())
+    spaced = clean.replace('":', '" :\t').replace(",", " , ") + " "
+    others = [  # made up for the test: each is read field by field, or is no record
+        *map(text, [event(event_id='quoted " id'), event(event_id=None), event(truck_id=7), event(truck_id={"a": "b"}),
+                    without(event(), "event_id"), event(more="x"), without(event(more="x"), "event_id")]),
+        clean[:-1] + ',"event_id":"again"}', text(without(event(), "event_id"))[:-1] + ',"truck_id":"again"}',
+        clean + "}", clean + clean, clean[:-1], "{}", "", None,
+    ]
+    texts = [clean, spaced, *others]
+    rows = spark.createDataFrame(list(enumerate(texts)), "line_id bigint, line string")
+    values = plain_strings(F.col("line"), EVENT.names)
+    whole = F.forall(F.array(*[values[n] for n in EVENT.names]), lambda v: v.isNotNull())
+    read = {r["line_id"]: r["v"] for r in rows.select("line_id", values.alias("v"), whole.alias("whole")).where("whole").collect()}
+    assert sorted(read) == [0, 1]
+    assert read[0] == read[1] and read[0].asDict() == json.loads(clean)
