@@ -27,6 +27,15 @@ def _ids(df):
     return sorted(r["event_id"] for r in df.collect())
 
 
+def test_more_lines_are_settled_by_more_tasks(spark, work, monkeypatch):
+    monkeypatch.setattr(S, "ROWS_PER_TASK", 10)
+    rows = [(event_path(NEW), event(f"e{n:03}", driver_id=f"DRV-c1-{n % 790:03}", timestamp="2024-01-01T13:06:00Z")) for n in range(800)]
+    write_silver(lines(spark, rows), _companies(spark), *_stores(work))
+    files = read_silver(spark, f"{work}/silver").groupBy(F.input_file_name()).count().collect()  # a task writes one for an hour
+    assert sum(r["count"] for r in files) == 790 and len(files) > 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert read_quarantine(spark, f"{work}/quarantine").count() == 10
+
+
 @pytest.mark.parametrize("backwards", [False, True])
 def test_a_batch_over_the_end_of_an_hour_keeps_both_hours(spark, work, backwards):
     late = lines(spark, [(event_path(NEW), event("later", timestamp="2024-01-01T13:06:00Z")),
